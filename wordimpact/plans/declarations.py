@@ -233,7 +233,7 @@ CARRIER_ROUTES_SQL = (
 
 
 def late_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long after the reference year declarations arrive, per dataset and year."""
+    """How long after the declared year declarations arrive, per dataset and year."""
     parts = []
     for feed in ALL_FEEDS:
         df = feed.read(spark, data_dir)
