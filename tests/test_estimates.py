@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, duck
 from wordimpact.plans import estimates as E
@@ -119,3 +120,13 @@ def test_near_duplicates_against_all_pairs(spark, scale):
     assert set(got) <= set(true)
     assert len(got) >= 0.9 * len(true)
     assert all(math.isclose(got[k], true[k]) for k in got)
+
+
+def test_sample_decides_repeated_rows_independently(spark, tmp_path):
+    path = str(tmp_path / "repeats")
+    spark.range(20000).select(F.lit("same row").alias("text")).write.parquet(path)
+    df = spark.read.parquet(path)
+    identity = [F.col("text"), F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+    kept = E.bernoulli_sample(df, 0.01, 3, identity).count()
+    assert abs(kept - 200) <= 4 * math.sqrt(0.0099 * 20000) + 1
+    assert E.bernoulli_sample(df, 0.01, 3, identity).count() == kept

@@ -11,7 +11,7 @@ need every value of a group in one place:
   word sends one partial count per task; the result is exact, which is
   within any error bound;
 * the review sample decides each row by a hash of the seed, the row and its
-  copy number, so it is reproducible whatever the partitioning.
+  place in its file, so it is reproducible whatever the partitioning.
 """
 
 from __future__ import annotations
@@ -88,34 +88,27 @@ def approx_top_words(spark: SparkSession, data_dir: str, support: float = 0.001)
     )
 
 
-def stratified_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+def bernoulli_sample(df: DataFrame, fraction: float, seed: int, identity: list) -> DataFrame:
     """Keep every row independently with probability ``fraction``, reproducibly.
 
-    Identical rows are counted together (one aggregation with map-side
-    combine); copy ``i`` of a row is kept when a 64-bit hash of the seed,
-    the row and ``i`` falls below the fraction, so copies are decided
-    independently and the result does not depend on partitioning or row
-    order.  Inclusion is per row, so every stratum (year and class, say)
-    is sampled at the same rate.
+    A row is kept when a 64-bit hash of the seed and its ``identity``
+    columns falls below the fraction.  With the row's source file and
+    position in it among the identity columns, repeated rows are decided
+    independently and the same seed over the same files keeps the same
+    rows, whatever the partitioning.  It is a filter in the scan stage: no
+    shuffle, nothing gathered.
     """
-    cols = df.columns
     scale = 1 << 62
-    threshold = F.lit(int(fraction * scale))
-    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    draws = F.transform(
-        F.sequence(F.lit(0), F.col("_copies") - 1),
-        lambda i: F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in cols], i), F.lit(scale)) < threshold,
-    )
-    kept = F.size(F.filter(draws, lambda x: x))
-    return (
-        grouped.withColumn("_kept", kept)
-        .where(F.col("_kept") > 0)
-        .select(*cols, F.explode(F.array_repeat(F.lit(1), F.col("_kept"))).alias("_one"))
-        .select(*cols)
-    )
+    draw = F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(scale))
+    return df.where(draw < F.lit(int(fraction * scale)))
 
 
 def stratified_declaration_sample(spark: SparkSession, data_dir: str, seed: int = 20240101) -> DataFrame:
-    """A reproducible one-percent sample of generator declarations in every year and class."""
-    df = GENERATION.read(spark, data_dir).select(*GENERATION_COLUMNS)
-    return stratified_sample(df, 0.01, seed)
+    """A reproducible one-percent sample of generator declarations.
+
+    Inclusion is per row at the same rate everywhere, so every year and
+    class stratum is sampled at one percent.
+    """
+    df = GENERATION.read(spark, data_dir)
+    identity = [F.col(c) for c in GENERATION_COLUMNS] + [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+    return bernoulli_sample(df, 0.01, seed, identity).select(*GENERATION_COLUMNS)
