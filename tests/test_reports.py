@@ -121,3 +121,24 @@ def test_nan_quantity_propagates(spark):
     rows = [("NaN", 2020, "Litro", "Perigoso", "óleo", None, None, None)]
     got = reports.feed_report(spark.createDataFrame(rows, GEN_SCHEMA), GENERATION).collect()
     assert len(got) == 1 and math.isnan(got[0].detalhe) and got[0].tiporesiduo == 0.0
+
+
+@pytest.mark.parametrize("scale", ["odd"])
+def test_report_equals_per_field_totals_joined(spark, scale):
+    from wordimpact.operators.impact import full_outer_merge, weighted_word_sum
+    from wordimpact.plans.reports import generator_report
+
+    prepared = GENERATION.prepared(GENERATION.read(spark, data_dir(scale)))
+    keys = ["word", GENERATION.year, "tipo"]
+    per_field = [weighted_word_sum(prepared, f, keys[1:], "_weight") for f in GENERATION.fields]
+    joined = full_outer_merge(per_field, keys, list(GENERATION.fields))
+    report = generator_report(spark, data_dir(scale))
+    def rows(df):
+        return sorted((tuple(r) for r in df.select(*joined.columns).collect()), key=lambda r: tuple(str(x) for x in r[:3]) + tuple(r[3:]))
+
+    a, b = rows(joined), rows(report)
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        assert x[:3] == y[:3]
+        for u, v in zip(x[3:], y[3:]):
+            assert (math.isnan(u) and math.isnan(v)) or math.isclose(u, v, rel_tol=1e-9, abs_tol=1e-6), (x, y)

@@ -167,3 +167,35 @@ def bigram_impact(df: DataFrame, field: str, keys: Sequence[str], weight: str |
     return pairs.groupBy(F.col("_p.first").alias("first"), F.col("_p.second").alias("second"), *keys).agg(
         F.sum("_n").alias("occurrences"), F.sum(WEIGHT).alias("weight")
     )
+
+
+def weighted_word_sum(df: DataFrame, field: str, keys: Sequence[str], weight: str | Column) -> DataFrame:
+    """Totals of one text field: ``word, *keys, <field>`` with the weight summed per occurrence.
+
+    This is one field of ``word_impact`` on its own; ``full_outer_merge``
+    of the fields' totals gives the whole report (with the NULL-key split),
+    at the cost of one aggregation and one join per field.
+    """
+    occ = word_occurrences(df, [field], keys, weight)
+    return occ.groupBy("word", *keys).agg(F.sum(WEIGHT).alias(field))
+
+
+def full_outer_merge(frames: Sequence[DataFrame], keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Full outer joins of per-field totals on ``keys`` compared with ``=``, left to right.
+
+    Each key is taken from the first side that has it, and a measure
+    missing on a side is 0.  As with SQL equality, rows whose key has a
+    NULL never match, so they stay separate rows.
+    """
+    merged = frames[0]
+    for nxt in frames[1:]:
+        left = merged.select(*[F.col(k).alias(f"_l_{k}") for k in keys], *[c for c in merged.columns if c not in keys])
+        right = nxt.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in nxt.columns if c not in keys])
+        cond = [F.col(f"_l_{k}") == F.col(f"_r_{k}") for k in keys]
+        joined = left.join(right, cond, "full")
+        merged = joined.select(
+            *[F.coalesce(F.col(f"_l_{k}"), F.col(f"_r_{k}")).alias(k) for k in keys],
+            *[c for c in joined.columns if not c.startswith(("_l_", "_r_"))],
+        )
+    # coalesce, not na.fill: na.fill would also turn a NaN total into 0.
+    return merged.select(*keys, *[F.coalesce(F.col(m), F.lit(0.0)).alias(m) for m in measures])
