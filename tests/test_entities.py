@@ -85,3 +85,21 @@ def test_pagerank_small_graph_with_dangling_node_and_self_loop(spark):
     want = _power_iteration(rows)
     for k in want:
         assert math.isclose(got[k], want[k][0], rel_tol=1e-9)
+
+
+def test_entity_totals_add_up_per_entity(spark):
+    d = data_dir("odd")
+    entity = {r.company_id: r.entity for r in EN.company_entity_resolution(spark, d).collect()}
+    from wordimpact.plans.feeds import GENERATION
+
+    want = {}
+    rows = GENERATION.read(spark, d).select("cnpjgerador", "anogeracao", GENERATION.tipo().alias("tipo"), GENERATION.weight().alias("w")).collect()
+    for r in rows:
+        k = (entity[r.cnpjgerador], r.anogeracao, r.tipo)
+        n, t = want.get(k, (0, 0.0))
+        want[k] = (n + 1, t + r.w)
+    got = {(r.entity, r.anogeracao, r.tipo): (r.rows, r.total) for r in EN.entity_year_totals(spark, d).collect()}
+    assert set(got) == set(want)
+    for k, (n, t) in want.items():
+        assert got[k][0] == n
+        assert (math.isnan(t) and math.isnan(got[k][1])) or math.isclose(got[k][1], t, rel_tol=1e-9, abs_tol=1e-6)

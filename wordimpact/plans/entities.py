@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wordimpact.functions.names import norm_name
 from wordimpact.operators.graph import connected_components, weighted_pagerank
-from wordimpact.plans.feeds import ALL_FEEDS, DISPOSAL
+from wordimpact.plans.feeds import ALL_FEEDS, DISPOSAL, GENERATION
 
 ID_PREFIX, NAME_PREFIX = "id:", "name:"
 
@@ -82,3 +82,26 @@ def flow_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of companies in the producer-to-disposal network, with their flow weights."""
     ranked = weighted_pagerank(flow_edges(spark, data_dir))
     return ranked.select(F.col("node").alias("name"), "rank", "out_weight", "in_weight")
+
+
+def entity_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generated quantity per resolved company entity, year and class.
+
+    Declarations are first summed per company id, year and class (partial
+    sums before the shuffle, so the busiest id costs one row per task), and
+    only that aggregate is joined to the entity of each id.
+    """
+    df = GENERATION.read(spark, data_dir)
+    per_id = df.groupBy(F.col("cnpjgerador").alias("company_id"), "anogeracao", GENERATION.tipo().alias("tipo")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(GENERATION.weight()).alias("total")
+    )
+    entities = company_entity_resolution(spark, data_dir).select("company_id", "entity")
+    return (
+        per_id.join(entities, "company_id")
+        .groupBy("entity", "anogeracao", "tipo")
+        .agg(
+            F.countDistinct("company_id").alias("ids"),
+            F.sum("rows").alias("rows"),
+            F.sum("total").alias("total"),
+        )
+    )
