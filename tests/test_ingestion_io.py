@@ -181,3 +181,19 @@ def test_raw_to_report_equals_report_of_parsed_records(spark):
     want = feed_report(df, GENERATION).select(*got.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert got.count() > 0
+
+
+def test_run_reports_bodies_without_record_list(spark):
+    payloads, sources = _tables(spark, "sf0.01")
+    ws = tempfile.mkdtemp(prefix="problems-")
+    I.run_ingestion(spark, payloads, sources, ws, config=I.IngestionConfig(steps={"extraction": True, "compression": True}))
+    got = {(r.dataset_key, r.page, r.problem) for r in spark.read.parquet(f"{ws}/body_problems").collect()}
+    con = duckdb.connect()
+    for t in ("feed_payloads", "feed_sources"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir('sf0.01')}/{t}.parquet'")
+    want = {
+        (k, p, "missing_data" if t is None or t == "NULL" else "data_not_array")
+        for k, p, t in con.execute("WITH " + I._PAGES_SQL + " SELECT dataset_key, page, json_type(body, '$.data') FROM latest").fetchall()
+        if t != "ARRAY"
+    }
+    assert got == want and len(want) > 0
