@@ -26,6 +26,7 @@ from wordimpact.operators.impact import word_occurrences
 from wordimpact.operators.joins import null_safe_equal
 from wordimpact.plans.feeds import GENERATION, REPORTED_FEEDS
 from wordimpact.plans.versions import GENERATION_COLUMNS
+from wordimpact.sinks.zones import ensure_checkpoint_dir
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -81,7 +82,10 @@ def approx_top_words(spark: SparkSession, data_dir: str, support: float = 0.001)
     ``share`` divides by the total number of kept occurrences, a single
     number computed from the per-word counts.
     """
-    counts = word_counts(GENERATION.read(spark, data_dir), "detalhe")
+    ensure_checkpoint_dir(spark)
+    # One pass over the table: the per-word counts (vocabulary-sized) are
+    # materialized once, then both the total and the selection read them.
+    counts = word_counts(GENERATION.read(spark, data_dir), "detalhe").checkpoint()
     total = counts.agg(F.sum("occurrences")).first()[0] or 0
     return counts.where(F.col("occurrences") >= F.lit(support * total)).select(
         "word", "occurrences", (F.col("occurrences") / F.lit(float(total) if total else None)).alias("share")
