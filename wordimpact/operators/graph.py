@@ -3,10 +3,11 @@
 Both algorithms keep one row per node and exchange messages along edges
 with a join and a grouped aggregation per round, so a round costs two
 shuffles whatever the graph's shape, and a high-degree node's messages are
-combined on the map side.  After every round the node table is
-checkpointed to the cluster's checkpoint folder: that cuts the lineage
-(which would otherwise grow with every round) and lets a lost executor be
-recovered from the last round instead of from the start.  The loop stops
+combined on the map side.  Node tables are checkpointed to the cluster's
+checkpoint folder (every round for components, every tenth round for
+PageRank, whose rounds are cached in between): that cuts the lineage,
+which would otherwise grow with every round, and lets a lost executor be
+recovered from a recent round instead of from the start.  The loop stops
 on a convergence number computed by an aggregate; only that number reaches
 the driver.
 """
@@ -74,25 +75,38 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double")).select("node", "rank", "out_weight", "in_weight")
-    share = e.join(out_w.withColumnRenamed("node", "src"), "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p"))
-    share = share.checkpoint()
+    share = e.join(out_w.withColumnRenamed("node", "src"), "src").select(
+        "src", "dst", (F.col("w") / F.col("out_weight")).alias("p"), F.lit(False).alias("self")
+    )
+    # Every node also sends itself a marker row carrying its old rank and
+    # out-weight, so a round reads the previous ranks once: its plan grows
+    # linearly, and rounds can stay in memory between checkpoints.
+    selves = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("self"))
+    edges_plus = share.unionByName(selves).checkpoint()
     ranks = nodes.select("node", "out_weight", F.lit(1.0 / n).alias("rank")).checkpoint()
     dangling = ranks.where(F.col("out_weight") == 0).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_rounds):
-        flow = share.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.sum(F.col("rank") * F.col("p")).alias("_in")
-        )
+    for round_no in range(1, max_rounds + 1):
         base = (1.0 - damping) / n + damping * dangling / n
-        new = ranks.join(flow, "node", "left").select(
-            "node", "out_weight", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"), F.col("rank").alias("_old")
+        msgs = edges_plus.join(ranks.withColumnRenamed("node", "src"), "src").select(
+            F.col("dst").alias("node"),
+            (F.col("rank") * F.col("p")).alias("_c"),
+            F.when(F.col("self"), F.col("rank")).alias("_o"),
+            F.when(F.col("self"), F.col("out_weight")).alias("_ow"),
+        )
+        new = msgs.groupBy("node").agg(
+            F.max("_ow").alias("out_weight"),
+            (F.lit(base) + F.lit(damping) * F.sum("_c")).alias("rank"),
+            F.max("_o").alias("_old"),
         )
-        # Each round refers to the previous one twice, so its plan doubles
-        # in size unless the round is materialized.
-        new = new.checkpoint()
+        # Rounds stay in memory; every tenth is written to the checkpoint
+        # folder, so lineage stays short and a lost executor costs at most
+        # ten rounds.
+        new = new.checkpoint() if round_no % 10 == 0 else new.cache()
         delta, dangling = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("_old"))), F.sum(F.when(F.col("out_weight") == 0, F.col("rank")))
         ).first()
         dangling = dangling or 0.0
+        ranks.unpersist()
         ranks = new.drop("_old")
         if delta < tol:
             break
