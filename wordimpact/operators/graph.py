@@ -85,6 +85,7 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
     edges_plus = share.unionByName(selves).checkpoint()
     ranks = nodes.select("node", "out_weight", F.lit(1.0 / n).alias("rank")).checkpoint()
     dangling = ranks.where(F.col("out_weight") == 0).agg(F.sum("rank")).first()[0] or 0.0
+    held = ranks
     for round_no in range(1, max_rounds + 1):
         base = (1.0 - damping) / n + damping * dangling / n
         msgs = edges_plus.join(ranks.withColumnRenamed("node", "src"), "src").select(
@@ -106,8 +107,10 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
             F.sum(F.abs(F.col("rank") - F.col("_old"))), F.sum(F.when(F.col("out_weight") == 0, F.col("rank")))
         ).first()
         dangling = dangling or 0.0
-        ranks.unpersist()
-        ranks = new.drop("_old")
+        held.unpersist()
+        held, ranks = new, new.drop("_old")
         if delta < tol:
             break
+    ranks = ranks.checkpoint()
+    held.unpersist()
     return ranks.join(nodes.select("node", "in_weight"), "node").select("node", "rank", "out_weight", "in_weight")
