@@ -87,7 +87,7 @@ def register_table(spark: SparkSession, df: DataFrame, name: str, path: str, par
     return spark.table(name)
 
 
-def _arrow_uri(uri: str) -> str:
+def arrow_uri(uri: str) -> str:
     """A URI that pyarrow's file systems accept (``file:/x`` becomes ``file:///x``)."""
     if uri.startswith("file:/") and not uri.startswith("file:///"):
         return "file://" + uri[len("file:") :]
@@ -103,8 +103,8 @@ def _copy_partition(batches):
         errors = []
         for src, dst in zip(pdf["path"], pdf["destination"]):
             try:
-                src_fs, src_path = pafs.FileSystem.from_uri(_arrow_uri(src))
-                dst_fs, dst_path = pafs.FileSystem.from_uri(_arrow_uri(dst))
+                src_fs, src_path = pafs.FileSystem.from_uri(arrow_uri(src))
+                dst_fs, dst_path = pafs.FileSystem.from_uri(arrow_uri(dst))
                 dst_fs.create_dir(dst_path.rsplit("/", 1)[0], recursive=True)
                 pafs.copy_files(src_path, dst_path, source_filesystem=src_fs, destination_filesystem=dst_fs)
                 errors.append(None)
