@@ -26,12 +26,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordimpact.llm.tables import text_of
-from wordimpact.llm.tokens import encoded, tokenizer_file
+from wordimpact.llm.tokens import TextEncoder, encoded, tokenizer_file
 from wordimpact.sinks.zones import work_dir
 from wordimpact.sources.tables import read_table
 
 BLOCKS = "shard int, block int, first_doc long, last_doc long, n_docs long, n_ids long, content binary"
-HEAD = struct.Struct("<4sBB32sI")
+HEAD = "<4sBB32sI"
 
 #: The dictionary is trained on at most this many documents of at most this many characters.
 SAMPLE_DOCUMENTS = 500
@@ -49,7 +49,8 @@ def train_dictionary(documents: DataFrame, tokenizer_path: str, end_id: int, wid
 
     sample = documents.where(F.length("text").between(1, SAMPLE_CHARACTERS)).select("text", F.xxhash64("text").alias("h"))
     texts = [r["text"] for r in sample.orderBy("h", "text").limit(SAMPLE_DOCUMENTS).collect()]
-    arrays = [narrow(ids, width) for ids in encoded(text_of(tokenizer_path), texts, end_id)]
+    encode, end = TextEncoder(text_of(tokenizer_path)).encode, end_id.to_bytes(4, "little")
+    arrays = [narrow(encode(text) + end, width) for text in texts]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, arrays).as_bytes()
     except (zstandard.ZstdError, ValueError):  # too few or too uniform samples to train on: use them as they are
@@ -69,7 +70,7 @@ def pack_block(documents: list[tuple[int | None, int, bytes]], dictionary: bytes
     ids, lengths, frames = zip(*documents)
     return b"".join(
         [
-            HEAD.pack(b"TIDS", 1, width, hashlib.sha256(dictionary).digest(), len(ids)),
+            struct.pack(HEAD, b"TIDS", 1, width, hashlib.sha256(dictionary).digest(), len(ids)),
             bytes(x is not None for x in ids),
             np.array([x or 0 for x in ids], "<i8").tobytes(),
             np.array(lengths, "<i8").tobytes(),
@@ -84,10 +85,10 @@ def block_documents(content: bytes, dictionary: bytes, wanted=None) -> Iterator[
     import numpy as np
     import zstandard
 
-    magic, version, width, digest, n = HEAD.unpack_from(content)
+    magic, version, width, digest, n = struct.unpack_from(HEAD, content)
     if (magic, version) != (b"TIDS", 1) or digest != hashlib.sha256(dictionary).digest():
         raise ValueError("not a token block of this dictionary")
-    at = HEAD.size
+    at = struct.calcsize(HEAD)
     known = np.frombuffer(content, "u1", n, at)
     ids, lengths = np.frombuffer(content, "<i8", 2 * n, at + n).reshape(2, n)
     offsets = np.frombuffer(content, "<i8", n + 1, at + 17 * n) + at + 17 * n + 8 * (n + 1)
