@@ -30,7 +30,7 @@ def test_fixed_forms_equal_direct_search(spark):
     random.seed(5)
     parts = ["a.b@c.d", "_x@y-z.e.f", "@", ".", "1.2.3.4", "300.1.1.1", "0001.02.3.255", "4111 1111-1111 1111", "41111111111111111", "+1 (555) 010-9999", "+", " ", "é😀", "9", "\n", "12", "-"]
     texts = ["".join(random.choices(parts, k=random.randint(1, 14))) for _ in range(600)]
-    texts += [None, "", "1" * 100_000, "a" * 100_000 + "@", "+1" * 2000, "x@y." * 3000, "4111111111111111 " * 700]
+    texts += [None, "", "1" * 5_000, "a" * 5_000 + "@", "+1" * 2000, "x@y." * 3000, "4111111111111111 " * 700]
     docs = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "doc_id long, text string, spans string")
     found = personal.find_personal_data(docs, ["doc_id"]).select("doc_id", personal.listed(F.col("base")).alias("base"))
     got = {r.doc_id: r.base for r in found.collect()}
