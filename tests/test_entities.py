@@ -103,3 +103,12 @@ def test_entity_totals_add_up_per_entity(spark):
     for k, (n, t) in want.items():
         assert got[k][0] == n
         assert (math.isnan(t) and math.isnan(got[k][1])) or math.isclose(got[k][1], t, rel_tol=1e-9, abs_tol=1e-6)
+
+
+def test_long_chain_is_one_component(spark):
+    ids = [f"n{(i * 7919) % 300:03d}" for i in range(300)]
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])) + [("x", "x"), ("y", "z")], "src string, dst string")
+    nodes = spark.createDataFrame([(i, i) for i in ids] + [("x", "x"), ("y", None), ("z", None), ("w", "w")], "node string, seed string")
+    labels = dict(tuple(r) for r in connected_components(nodes, edges).collect())
+    assert {labels[i] for i in ids} == {"n000"}
+    assert (labels["x"], labels["y"], labels["z"], labels["w"]) == ("x", None, None, "w")

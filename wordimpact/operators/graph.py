@@ -1,9 +1,9 @@
 """Graph algorithms as iterated DataFrame joins.
 
-Both algorithms keep one row per node and exchange messages along edges
-with a join and a grouped aggregation per round, so a round costs two
-shuffles whatever the graph's shape, and a high-degree node's messages are
-combined on the map side.  Node tables are checkpointed to the cluster's
+Both algorithms exchange messages along edges with a join and a grouped
+aggregation per round, so a round costs two shuffles whatever the graph's
+shape, and a high-degree node's messages are combined on the map side.
+Tables are checkpointed to the cluster's
 checkpoint folder (every round for components, every tenth round for
 PageRank, whose rounds are cached in between): that cuts the lineage,
 which would otherwise grow with every round, and lets a lost executor be
@@ -20,37 +20,46 @@ from pyspark.sql import functions as F
 from wordimpact.sinks.zones import ensure_checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _stars(edges: DataFrame, small: bool) -> DataFrame:
+    """Connect each node's neighbours to the smallest node around it instead.
+
+    ``edges`` has ``u > v``.  The small star moves a node's smaller
+    neighbours, the large star its larger ones; both keep every component
+    connected.
+    """
+    around = edges if small else edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = around.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+    moved = around.join(least, "u")
+    if small:
+        moved = moved.select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v")).where("u != v")
+    else:
+        moved = moved.where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.distinct().checkpoint()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest seed label of its connected component.
 
     ``nodes`` has ``node`` and ``seed`` (the node's own candidate label, or
     NULL for nodes that may not name a component); ``edges`` has ``src`` and
     ``dst`` and is taken as undirected.  Returns ``node, label``; a
-    component without any seed gets a NULL label.  Each round every node
-    takes the smallest label among itself and its neighbours, so the number
-    of rounds is the largest distance from a node to its component's
-    smallest seed.
+    component without any seed gets a NULL label.  Large and small stars
+    alternate until every node points at its component's smallest node,
+    which takes a number of rounds that grows with the logarithm of the
+    component's size, whatever its shape.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint()
-    labels = nodes.select("node", F.col("seed").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        sent = both.join(labels.withColumnRenamed("node", "src"), "src").where(F.col("label").isNotNull()).select(
-            F.col("dst").alias("node"), "label"
-        )
-        merged = labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        changed = (
-            merged.join(labels.withColumnRenamed("label", "_old"), "node")
-            .where(~F.col("label").eqNullSafe(F.col("_old")))
-            .limit(1)
-            .count()
-        )
-        labels = merged
-        if changed == 0:
+    ensure_checkpoint_dir(nodes.sparkSession)
+    links = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).where("u != v").distinct().checkpoint()
+    before = None
+    while True:
+        links = _stars(_stars(links, small=False), small=True)
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
             break
-    return labels
+        before = state
+    rooted = nodes.join(links.withColumnRenamed("u", "node"), "node", "left").select("node", "seed", F.coalesce("v", "node").alias("root"))
+    labels = rooted.groupBy("root").agg(F.min("seed").alias("label"))
+    return rooted.join(labels, "root").select("node", "label")
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 200) -> DataFrame:
