@@ -21,7 +21,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordimpact.llm.tables import kept
@@ -181,10 +181,18 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     whole = facts.where("n > 0 and doc_id is not null")
     classes = kept(whole.groupBy("digest").agg(F.min("doc_id").alias("rep")), "equal-sets")
 
-    singles = whole.join(classes, (whole["doc_id"] == classes["rep"]) & (whole["digest"] == classes["digest"]), "left_semi").dropDuplicates(["doc_id"])
-    grams = singles.select("doc_id", "n", F.posexplode("first").alias("at", "h"))
-    count = grams.groupBy("h").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most").select("h")
-    grams = kept(grams.join(count, "h", "left_semi"), "shared-ngrams")
+    copies = kept(whole.join(classes, "digest").where("doc_id > rep").select("doc_id").distinct(), "equal-copies")
+    singles = whole.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]) if repeats(whole) else whole.join(copies, "doc_id", "left_anti")
+    # Size and position travel as one number to keep the largest shuffle small.
+    grams = singles.select("doc_id", "n", F.posexplode("first").alias("at", "h")).select(
+        "h", "doc_id", F.shiftleft("n", 32).bitwiseOR(F.col("at").cast("long")).alias("place")
+    )
+    beside = Window.partitionBy("h").orderBy("place", "doc_id")
+    size = lambda place: F.shiftright(place, 32)
+    smaller, larger = size(F.lag("place").over(beside)), size(F.lead("place").over(beside))
+    n = size(F.col("place"))
+    grams = grams.withColumn("near", (smaller * 5 >= n * 4) | (n * 5 >= larger * 4)).where("near")
+    grams = kept(grams.select("h", "doc_id", n.alias("n"), F.col("place").bitwiseAND(0xFFFFFFFF).alias("at")), "shared-ngrams")
     members = grams.select("doc_id").distinct()
     texts = documents.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = kept(texts.mapInArrow(hashed, "doc_id long, grams binary"), "ngram-sets")
@@ -222,6 +230,11 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     return found.unionByName(facts.where(alone).select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id")))
 
 
+def repeats(rows: DataFrame) -> bool:
+    """Whether a ``doc_id`` comes more than once."""
+    return not rows.groupBy("doc_id").count().where("count > 1").isEmpty()
+
+
 def components(members: DataFrame, links: DataFrame) -> DataFrame:
     """``doc_id, part`` for the documents under the links found so far."""
     nodes = members.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("seed"))
