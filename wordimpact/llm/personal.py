@@ -101,7 +101,7 @@ def identifiers(documents: DataFrame, columns: list[str]) -> DataFrame:
     like = lambda v: (F.length(digits(v)) >= 4) | F.contains(v, F.lit("@"))
     possible = text.rlike(r"[0-9]") | F.contains(text, F.lit("@"))
     tokens = F.when(possible, F.filter(matches(text, TOKEN), lambda x: like(x["value"])))
-    found = documents.select(*columns, F.md5(text.cast("binary")).alias("_text"), *[c.alias(f"_{k}") for k, c in fixed_forms(text).items()], tokens.alias("_tokens"))
+    found = documents.select(*columns, text.alias("_whole"), F.md5(text.cast("binary")).alias("_text"), *[c.alias(f"_{k}") for k, c in fixed_forms(text).items()], tokens.alias("_tokens"))
 
     def span(kind: int | None):
         return lambda x: F.struct(
@@ -109,37 +109,49 @@ def identifiers(documents: DataFrame, columns: list[str]) -> DataFrame:
         )
 
     base = F.array_sort(F.concat(*[F.transform(f"_{kind}", span(i)) for i, kind in enumerate(KINDS)]))
-    found = found.select(*columns, "_text", base.alias("_base"), "_tokens")
+    found = found.select(*columns, "_whole", "_text", base.alias("_base"), "_tokens")
+    pairs = F.when(F.size("_base") > 0, word_pairs(F.col("_whole")))
     apart = lambda x: ~F.exists("_base", lambda b: (b["start"] < x["stop"]) & (b["stop"] > x["start"]))
     other = F.coalesce(F.transform(F.filter("_tokens", apart), span(None)), F.array())
-    return found.select(*columns, "_text", "_base", F.filter(other, lambda x: x["pattern"] != "").alias("_other"))
+    return found.select(*columns, "_text", "_base", F.filter(other, lambda x: x["pattern"] != "").alias("_other"), pairs.alias("_pairs"))
 
 
-def pattern_counts(documents: DataFrame, patterns: DataFrame) -> DataFrame:
-    """``pattern, shown``: how often each pair of words stands in the texts at all."""
-    words = F.split(F.lower("text"), r"[^\p{L}\p{N}]+")
-    pairs = documents.select(words.alias("w")).select(F.explode(F.zip_with("w", F.slice("w", F.lit(2), F.greatest(F.size("w"), F.lit(0))), lambda a, b: F.xxhash64(a, b))).alias("h"))
+def word_pairs(text: Column) -> Column:
+    """Hashes of all neighbouring words of a text."""
+    words = F.split(F.lower(text), r"[^\p{L}\p{N}]+")
+    return F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.xxhash64(a, b))
+
+
+def pattern_counts(pairs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``pattern, shown``: how often each pattern stands among the word pairs ``h``."""
     hashed = patterns.select("pattern", F.xxhash64(F.split_part("pattern", F.lit(" "), F.lit(1)), F.split_part("pattern", F.lit(" "), F.lit(2))).alias("h"))
     return pairs.join(hashed, "h").groupBy("pattern").agg(F.count("*").alias("shown"))
 
 
-def trusted_patterns(documents: DataFrame, spans: DataFrame) -> DataFrame:
+def trusted_patterns(documents: DataFrame, found: DataFrame) -> DataFrame:
     """``pattern, kind`` of word pairs that are nearly always followed by data of one kind.
 
-    ``spans`` has ``pattern, value, kind``, with a null kind for unknown
-    values.  A pattern's trust is the share of its places in the texts that
+    ``found`` comes from ``identifiers``.  A pattern's trust is the share of its places in the texts that
     a value of its kind follows; an unknown value counts as much as the
     most trusted pattern before it.  The two are computed in turn until
     they settle, which patterns with more unknown than known values, left
     out here, could delay without end.
+
+    Most word pairs stand before other words too.  The texts with fixed
+    forms alone show that, so only the few patterns left are counted in all
+    texts.
     """
+    spans = found.select(F.explode(F.concat("_base", "_other")).alias("x")).select("x.*").where("pattern != ''")
     pairs = kept(spans.groupBy("pattern", "value", "kind").agg(F.count("*").alias("n")), "pattern-values")
     known = F.when(F.col("kind").isNotNull(), F.col("n"))
     unknown = pairs.where("kind is null").groupBy("pattern").agg(F.sum("n").alias("unknown"))
     seeds = pairs.where("kind is not null").groupBy("pattern", F.col("kind").alias("of")).agg(F.countDistinct("value").alias("values"), F.sum(known).alias("known"))
     seeds = seeds.join(unknown, "pattern", "left").where((F.col("values") >= LEAST_VALUES) & (F.col("known") >= F.coalesce("unknown", F.lit(0))))
-    seeds = kept(seeds.select("pattern", "of"), "patterns")
-    edges = pairs.join(seeds, "pattern").join(pattern_counts(documents, seeds.select("pattern").distinct()), "pattern")
+    seeds = kept(seeds.select("pattern", "of", (F.col("known") + F.coalesce("unknown", F.lit(0))).alias("followed")), "patterns")
+    here = pattern_counts(found.select(F.explode("_pairs").alias("h")), seeds.select("pattern").distinct())
+    seeds = kept(seeds.join(here, "pattern").where(F.col("followed") >= LEAST_TRUST * F.col("shown")).select("pattern", "of"), "likely-patterns")
+    everywhere = documents.select(F.explode(word_pairs(F.col("text"))).alias("h"))
+    edges = pairs.join(seeds, "pattern").join(pattern_counts(everywhere, seeds.select("pattern").distinct()), "pattern")
     edges = kept(edges, "pattern-edges")
     trust, before = edges.select("pattern", "of").distinct().withColumn("trust", F.lit(0.0)), -1.0
     while True:
@@ -163,8 +175,7 @@ def find_personal_data(documents: DataFrame, columns: list[str]) -> DataFrame:
     repeated rows stay, and ``documents`` is read twice.
     """
     found = kept(identifiers(documents, columns), "identifiers")
-    each = found.select(F.explode(F.concat("_base", "_other")).alias("x")).select("x.*").where("pattern != ''")
-    patterns = trusted_patterns(documents, each)
+    patterns = trusted_patterns(documents, found)
     place = lambda x: F.struct(x["start"].alias("start"), x["kind"].alias("kind"), x["stop"].alias("stop"))
     added = found.select("_text", F.explode("_other").alias("x")).select("_text", "x.start", "x.stop", "x.pattern").join(patterns, "pattern")
     added = added.groupBy("_text").agg(F.collect_set(F.struct("start", "kind", "stop")).alias("_added"))

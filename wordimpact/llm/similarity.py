@@ -204,8 +204,12 @@ def similar_documents(documents: DataFrame) -> DataFrame:
         here = grams.join(parts, "doc_id").groupBy("h", "part").agg(F.min(F.struct("n", "doc_id")).alias("x"))
         heads = here.groupBy("h").agg(F.min(F.struct("x.n", "x.doc_id", "part")).alias("head"), F.count("*").alias("parts")).where("parts > 1")
         pairs = here.join(heads, "h").where("part != head.part and head.n * 5 >= x.n * 4")
-        pairs = pairs.select(F.col("head.doc_id").alias("a"), F.col("x.doc_id").alias("b")).distinct()
-        pairs = kept(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "first-pairs")
+        # Of several such pairs, each document tries the one with most n-grams in common.
+        pairs = pairs.groupBy(F.col("head.doc_id").alias("a"), F.col("x.doc_id").alias("b")).agg(F.count("*").alias("common"))
+        if tried is not None:
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        pairs = pairs.groupBy("b").agg(F.max_by("a", F.struct("common", "a")).alias("a")).select("a", "b")
+        pairs = kept(pairs, "first-pairs")
         new = kept(verified(pairs, sets), "links")
         tried = pairs if tried is None else tried.unionByName(pairs)
         if new.isEmpty():
