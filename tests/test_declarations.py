@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import assert_same_rows, data_dir
+from table_checks import assert_same_rows, data_dir
 from wordimpact.plans import declarations as D
 
 CASES = [

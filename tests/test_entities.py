@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from conftest import data_dir
+from table_checks import data_dir
 from wordimpact.operators.graph import connected_components, weighted_pagerank
 from wordimpact.plans import entities as EN
 

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, duck
+from table_checks import assert_same_rows, data_dir, duck
 from wordimpact.plans import estimates as E
 from wordimpact.plans import quality as Q
 from wordimpact.plans import sqltext as S

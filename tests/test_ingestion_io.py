@@ -7,7 +7,7 @@ import tempfile
 import duckdb
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from wordimpact.plans import ingestion as I
 from wordimpact.plans.feeds import GENERATION
 from wordimpact.plans.reports import feed_report

@@ -5,7 +5,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir
+from table_checks import assert_same_rows, data_dir
 from wordimpact.plans import refresh as R
 from wordimpact.plans import reports
 from wordimpact.plans.feeds import GENERATION

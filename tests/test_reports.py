@@ -2,7 +2,7 @@ import math
 
 import pytest
 
-from conftest import assert_same_rows, data_dir
+from table_checks import assert_same_rows, data_dir
 from wordimpact.plans import reports
 from wordimpact.plans.feeds import GENERATION, STORAGE
 

@@ -32,7 +32,7 @@ def norm_name(c: str | Column) -> Column:
 
 
 # Registry layout of a company id: NN.NNN.NNN/NNNN-NN.
-COMPANY_ID_PATTERN = r"^[0-9]{2}\.[0-9]{3}\.[0-9]{3}/[0-9]{4}-[0-9]{2}$"
+COMPANY_ID_PATTERN = r"^[0-9]{2}\.[0-9]{3}\.[0-9]{3}/[0-9]{4}-[0-9]{2}\z"
 
 
 def is_well_formed_company_id(c: str | Column) -> Column:

@@ -95,7 +95,5 @@ def adjacent_pairs(tokens: str | Column) -> Column:
     Fewer than two tokens give an empty array.
     """
     t = _col(tokens)
-    pairs = F.transform(
-        t, lambda w, i: F.struct(w.alias("first"), F.get(t, i + 1).alias("second"))
-    )
+    pairs = F.zip_with(t, F.slice(t, F.lit(2), F.size(t)), lambda a, b: F.struct(a.alias("first"), b.alias("second")))
     return F.filter(pairs, lambda p: p["second"].isNotNull())

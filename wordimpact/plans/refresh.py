@@ -75,13 +75,13 @@ TOP_WORDS = 20
 
 
 def dashboard_word_extract(report: DataFrame, dataset: str, feed: Feed, k: int = TOP_WORDS) -> DataFrame:
-    """The ``k`` words with most quantity per year, class and text field of one report, long form."""
+    """The ``k`` words with most quantity per year, class and text field of one report, long form; unreadable quantities are left out."""
     long = report.select(
         "word",
         F.col(feed.year).alias("year"),
         "tipo",
         F.explode(F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("impact")) for c in feed.fields])).alias("_m"),
-    ).select("word", "year", "tipo", "_m.field", "_m.impact").where(F.col("impact") != 0)
+    ).select("word", "year", "tipo", "_m.field", "_m.impact").where((F.col("impact") != 0) & ~F.isnan(F.col("impact").cast("double")))
     ranked = top_k(long, ["year", "tipo", "field"], [F.col("impact").desc(), F.col("word")], k)
     return ranked.select(F.lit(dataset).alias("dataset"), "year", "tipo", "field", "rank", "word", "impact")
 
