@@ -44,11 +44,13 @@ BLOCK_DOCUMENTS = 10_000
 
 
 def train_dictionary(documents: DataFrame, tokenizer_path: str, end_id: int, width: int) -> bytes:
-    """A compression dictionary from a bounded sample, chosen by a hash of the text; empty if there is no text."""
+    """A compression dictionary from a bounded sample, chosen by a hash of the id; empty if there is no text."""
     import zstandard
 
-    sample = documents.where(F.length("text").between(1, SAMPLE_CHARACTERS)).select("text", F.xxhash64("text").alias("h"))
-    texts = [r["text"] for r in sample.orderBy("h", "text").limit(SAMPLE_DOCUMENTS).collect()]
+    order = F.xxhash64("doc_id")
+    last = documents.select(order.alias("h")).distinct().orderBy("h").limit(SAMPLE_DOCUMENTS).agg(F.max("h")).first()[0]
+    sample = documents.where((order <= last) & F.length("text").between(1, SAMPLE_CHARACTERS)) if last is not None else documents.limit(0)
+    texts = [r["text"] for r in sample.select("text").orderBy("text").limit(SAMPLE_DOCUMENTS).collect()]
     encode, end = TextEncoder(text_of(tokenizer_path)).encode, end_id.to_bytes(4, "little")
     arrays = [narrow(encode(text) + end, width) for text in texts]
     try:

@@ -13,7 +13,9 @@ import json
 import os
 import re
 import struct
+import sys
 from collections.abc import Iterable, Iterator
+from types import ModuleType
 
 #: Words a worker remembers (about 120 MB); it starts afresh beyond that.
 REMEMBERED_WORDS = 600_000
@@ -27,8 +29,6 @@ _PLAIN_WORD = re.compile(
     r"([!-&(-/:-@\[-`{}~]*)([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!-&(-/:-@\[-`{}~]*)"
 )
 
-_loaded: dict[str, "TextEncoder"] = {}
-
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file; the folder defaults to ``TOKENIZER_DIR``."""
@@ -89,11 +89,16 @@ class TextEncoder:
 
 
 def encoder(model: str) -> TextEncoder:
-    """The worker's encoder for a tokenizer's JSON text, loaded once per worker."""
+    """The worker's encoder for a tokenizer's JSON text, loaded once per worker.
+
+    Spark ships this package's functions with each task, so their module
+    variables start afresh every time; a module entry of its own lasts.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    if model not in _loaded:
-        _loaded[model] = TextEncoder(model)
-    return _loaded[model]
+    loaded = sys.modules.setdefault("wordimpact_encoders", ModuleType("wordimpact_encoders")).__dict__
+    if model not in loaded:
+        loaded[model] = TextEncoder(model)
+    return loaded[model]
 
 
 def encoded(model: str, texts: Iterable[str | None], end_id: int) -> Iterator[bytes]:
