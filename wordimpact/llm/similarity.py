@@ -4,14 +4,15 @@ Two documents link when their sets of n-grams are at least 80 % alike.
 
 1. Each text becomes a set of 64-bit n-gram hashes in one global order:
    frequent n-grams last, else by hash.  Equal sets are joined to one.
-2. Two sets that link share one of the first fifth of their n-grams, so
-   only those are compared between documents.  Frequent passages stand at
-   the end of the order and hardly ever count.
-3. Where several documents share an n-gram, each is compared with one of
-   them first.  Copies then soon form one component, and a component is
-   compared as little as a single document: no group yields all its pairs.
-   Last, every pair still apart is compared, so no link is lost.
-4. Pairs are compared on a prefix tree: the candidates of a document are
+2. Near copies mostly share one of their very first n-grams.  There, each
+   document is compared with one neighbour a turn, and what has linked goes
+   on as one component, so copies join without yielding all their pairs.
+3. Two sets that link share one of the first fifth of their n-grams.  Last,
+   all pairs that do so and are still apart are compared, so no link is lost.
+   Frequent passages stand at the end of the order and hardly ever count.
+4. A short sketch of each set rules out most pairs; it never rules out a
+   link.  Only the other pairs have their sets read.
+5. Pairs are compared on a prefix tree: the candidates of a document are
    sorted, what two neighbours have in common is counted once, and a branch
    ends where too few n-grams remain for a link.
 """
@@ -34,6 +35,12 @@ FREQUENT_SHARE = 1 / 2000
 #: N-grams counted together before those seen only once or twice are left out of the frequency count.
 COUNTED_TOGETHER = 2_000_000
 
+#: First n-grams of a document by which it meets its near copies.
+EARLY = 4
+
+#: Sets compared with one document at a time; more are compared in several groups.
+SETS_TOGETHER = 64
+
 
 def ngram_set(text: str | None, n: int = 5):
     """Sorted 64-bit hashes of a text's n-grams; of all its words if they are fewer.
@@ -85,8 +92,29 @@ def frequent_ngrams(documents: DataFrame) -> list[int]:
     return [r["h"] for r in counts.where(F.col("n") > least).select("h").collect()]
 
 
+def sketch(grams) -> bytes:
+    """One bit for each slot that an odd number of hashes falls into; there are at least as many slots as hashes.
+
+    Sets that differ in d hashes have sketches that differ in at most d bits.
+    """
+    import numpy as np
+
+    slots = max(64, 1 << len(grams).bit_length())
+    return np.packbits(np.bincount((grams & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1).tobytes()
+
+
+def sketches_apart(a: bytes, b: bytes) -> int:
+    """In how many bits two sketches differ, the longer one folded to the length of the other."""
+    import numpy as np
+
+    a, b = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    while len(b) > len(a):
+        b = b[: len(b) // 2] ^ b[len(b) // 2 :]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def prefixes(documents: DataFrame, frequent: list[int]) -> DataFrame:
-    """``doc_id, n, digest, first``: size and digest of each set and the n-grams that a linked set must share one of."""
+    """``doc_id, n, digest, sketch, first``: facts of each set, and the n-grams that a linked set must share one of."""
 
     def cut(batches) -> Iterator:
         import numpy as np
@@ -94,18 +122,20 @@ def prefixes(documents: DataFrame, frequent: list[int]) -> DataFrame:
 
         late = np.sort(np.array(frequent, np.int64).view(np.uint64))
         for batch in batches:
-            sizes, digests, firsts = [], [], []
+            sizes, digests, sketches, firsts = [], [], [], []
             for text in batch["text"]:
                 grams = ngram_set(text.as_py())
                 last = np.isin(grams, late, assume_unique=True)
                 first = np.concatenate([grams[~last], grams[last]])[: len(grams) - -(-4 * len(grams) // 5) + 1]
                 sizes.append(len(grams))
                 digests.append(hashlib.md5(grams.tobytes()).digest())
+                sketches.append(sketch(grams))
                 firsts.append(first.view(np.int64))
-            columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(firsts, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n", "digest", "first"])
+            columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(sketches, pa.binary()), pa.array(firsts, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names=["doc_id", "n", "digest", "sketch", "first"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "doc_id long, n long, digest binary, first array<long>")
+    schema = "doc_id long, n long, digest binary, sketch binary, first array<long>"
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
 
 
 def linked_sets(probe, sets: list) -> list[int]:
@@ -140,35 +170,26 @@ def linked_sets(probe, sets: list) -> list[int]:
     return found
 
 
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs ``a, b`` whose sets link."""
+def plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``a, b, apart``: the pairs that can link by their sizes and sketches."""
 
-    def compare(batches) -> Iterator:
-        import numpy as np
+    def judge(batches) -> Iterator:
         import pyarrow as pa
-        from itertools import groupby
+        import pyarrow.compute as pc
 
         for batch in batches:
-            out = []
-            a, b = batch["a"].to_pylist(), batch["b"].to_pylist()
-            for _, rows in groupby(range(len(a)), key=a.__getitem__):
-                rows = list(rows)
-                others = [np.frombuffer(batch["other"][i].as_py(), np.uint64) for i in rows]
-                out += [rows[i] for i in linked_sets(np.frombuffer(batch["own"][rows[0]].as_py(), np.uint64), others)]
-            yield pa.RecordBatch.from_arrays([pa.array([a[i] for i in out], pa.int64()), pa.array([b[i] for i in out], pa.int64())], names=["a", "b"])
-
-    own = sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("own"))
-    other = sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("other"))
-    return pairs.join(other, "b").join(own, "a").sortWithinPartitions("a").select("a", "b", "own", "other").mapInArrow(compare, "a long, b long")
+            apart = pa.array([sketches_apart(a.as_py(), b.as_py()) for a, b in zip(batch["a_sketch"], batch["b_sketch"])], pa.int64())
+            near = pc.less_equal(pc.multiply(apart, 9), batch["both"])  # linked sets differ in a ninth of both sizes at most
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], apart], names=["a", "b", "apart"]).filter(near)
 
+    for side in "ab":
+        pairs = pairs.join(sketches.select(F.col("doc_id").alias(side), F.col("n").alias(f"{side}_n"), F.col("sketch").alias(f"{side}_sketch")), side)
+    pairs = pairs.where("least(a_n, b_n) * 5 >= greatest(a_n, b_n) * 4")
+    return pairs.selectExpr("a", "b", "a_n + b_n as both", "a_sketch", "b_sketch").mapInArrow(judge, "a long, b long, apart long")
 
-def similar_documents(documents: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` of every row, by five-word n-grams and a similarity of 80 % or more.
 
-    ``component_id`` is the smallest ``doc_id`` reachable by links.  Texts
-    without words link with nothing.  Repeated rows stay; rows without an id
-    keep their size and have no component.
-    """
+def verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """Those of the stored pairs ``a, b`` whose sets link."""
 
     def hashed(batches) -> Iterator:
         import pyarrow as pa
@@ -177,68 +198,91 @@ def similar_documents(documents: DataFrame) -> DataFrame:
             grams = pa.array([ngram_set(t.as_py()).tobytes() for t in batch["text"]], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], grams], names=["doc_id", "grams"])
 
+    def compare(batches) -> Iterator:
+        from itertools import groupby
+
+        import numpy as np
+        import pyarrow as pa
+
+        rows = (row for batch in batches for row in zip(*(batch[c] for c in ("a", "part", "doc_id", "grams"))))
+        for (a, _), group in groupby(rows, key=lambda row: (row[0].as_py(), row[1].as_py())):
+            probes, ids, sets = [], [], []
+            for _, _, doc_id, grams in group:
+                grams = np.frombuffer(grams.as_py(), np.uint64)
+                if doc_id.as_py() == a:
+                    probes.append(grams)
+                else:
+                    ids.append(doc_id.as_py())
+                    sets.append(grams)
+            found = sorted({ids[i] for probe in probes for i in linked_sets(probe, sets)})
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array([a] * len(found), pa.int64()), pa.array(found, pa.int64())], names=["a", "b"])
+
+    part = F.floor(F.row_number().over(Window.partitionBy("a").orderBy("b")) / SETS_TOGETHER)
+    members = pairs.select("a", part.alias("part"), "b").select("a", "part", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = documents.select(F.col("doc_id").cast("long"), "text").where("text is not null").join(ids, "doc_id", "left_semi")
+    sets = texts.mapInArrow(hashed, "doc_id long, grams binary").where("length(grams) > 0").join(members, "doc_id")
+    sets = sets.select("a", "part", "doc_id", "grams").repartition("a", "part").sortWithinPartitions("a", "part")
+    return sets.mapInArrow(compare, "a long, b long")
+
+
+def similar_documents(documents: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` of every row, by five-word n-grams and a similarity of 80 % or more.
+
+    ``component_id`` is the smallest ``doc_id`` reachable by links.  Texts
+    without words link with nothing.  Repeated rows stay; several texts with
+    one id are one document with the links of each.  Rows without an id keep
+    their size and have no component.
+    """
     facts = kept(prefixes(documents, frequent_ngrams(documents)), "ngram-prefixes")
     whole = facts.where("n > 0 and doc_id is not null")
     classes = kept(whole.groupBy("digest").agg(F.min("doc_id").alias("rep")), "equal-sets")
-
-    copies = kept(whole.join(classes, "digest").where("doc_id > rep").select("doc_id").distinct(), "equal-copies")
-    singles = whole.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]) if repeats(whole) else whole.join(copies, "doc_id", "left_anti")
-    # Size and position travel as one number to keep the largest shuffle small.
-    grams = singles.select("doc_id", "n", F.posexplode("first").alias("at", "h")).select(
-        "h", "doc_id", F.shiftleft("n", 32).bitwiseOR(F.col("at").cast("long")).alias("place")
-    )
-    beside = Window.partitionBy("h").orderBy("place", "doc_id")
-    size = lambda place: F.shiftright(place, 32)
-    smaller, larger = size(F.lag("place").over(beside)), size(F.lead("place").over(beside))
-    n = size(F.col("place"))
-    grams = grams.withColumn("near", (smaller * 5 >= n * 4) | (n * 5 >= larger * 4)).where("near")
-    grams = kept(grams.select("h", "doc_id", n.alias("n"), F.col("place").bitwiseAND(0xFFFFFFFF).alias("at")), "shared-ngrams")
-    members = grams.select("doc_id").distinct()
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = kept(texts.mapInArrow(hashed, "doc_id long, grams binary"), "ngram-sets")
-
-    parts = members.select("doc_id", F.col("doc_id").alias("part"))
-    links, tried = None, None
+    copies = kept(whole.select("doc_id", "digest").join(classes, "digest").where("doc_id > rep").distinct(), "equal-copies")
+    singles = whole.join(copies, ["doc_id", "digest"], "left_anti")
+    ids = whole.select("doc_id").distinct()
+    several = whole.groupBy("doc_id").agg(F.min("digest").alias("least"), F.max("digest").alias("most")).where("least != most")
+    links = kept(copies.join(several, "doc_id", "left_semi").select(F.col("doc_id").alias("a"), F.col("rep").alias("b")), "links")
+    parts = kept(components(ids, links), "components")
+
+    early = kept(singles.select("doc_id", "n", F.explode(F.slice("first", 1, EARLY)).alias("h")), "early-ngrams")
+    turn = 0
     while True:
-        # One member of each component that shares an n-gram is compared with the group's first one.
-        here = grams.join(parts, "doc_id").groupBy("h", "part").agg(F.min(F.struct("n", "doc_id")).alias("x"))
-        heads = here.groupBy("h").agg(F.min(F.struct("x.n", "x.doc_id", "part")).alias("head"), F.count("*").alias("parts")).where("parts > 1")
-        pairs = here.join(heads, "h").where("part != head.part and head.n * 5 >= x.n * 4")
-        # Of several such pairs, each document tries the one with most n-grams in common.
-        pairs = pairs.groupBy(F.col("head.doc_id").alias("a"), F.col("x.doc_id").alias("b")).agg(F.count("*").alias("common"))
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = pairs.groupBy("b").agg(F.max_by("a", F.struct("common", "a")).alias("a")).select("a", "b")
-        pairs = kept(pairs, "first-pairs")
-        new = kept(verified(pairs, sets), "links")
-        tried = pairs if tried is None else tried.unionByName(pairs)
+        # Another member stands for each component every turn, so a document meets different neighbours.
+        turn += 1
+        one = F.struct(F.xxhash64("h", "doc_id", F.lit(turn)).alias("any"), "n", "doc_id")
+        here = early.join(parts, "doc_id").groupBy("h", "part").agg(F.min(one).alias("one"))
+        beside = Window.partitionBy("h").orderBy(F.floor(F.log("one.n") * 10), "one.any")
+        pairs = here.select(F.lag("one.doc_id").over(beside).alias("a"), F.col("one.doc_id").alias("b")).where("a is not null")
+        pairs = plausible(pairs.distinct(), singles).groupBy("b").agg(F.min_by("a", "apart").alias("a"))
+        new = kept(verified(kept(pairs, "near-pairs"), documents), "links")
         if new.isEmpty():
             break
-        links = new if links is None else links.unionByName(new)
-        parts = kept(components(members, links), "components")
-
-    here = grams.join(parts, "doc_id")
-    left, right = (here.select("h", *[F.col(c).alias(f"{side}_{c}") for c in ("doc_id", "n", "at", "part")]) for side in "ab")
-    possible = F.least("a_at", "b_at") + F.least(F.col("a_n") - F.col("a_at"), F.col("b_n") - F.col("b_at"))
-    near = (F.col("a_part") < F.col("b_part")) & (F.least("a_n", "b_n") * 5 >= F.greatest("a_n", "b_n") * 4)
-    pairs = left.join(right, "h").where(near & (possible * 9 >= (F.col("a_n") + F.col("b_n")) * 4))
-    pairs = pairs.select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b")).distinct()
-    last = kept(verified(pairs, sets), "last-links")
-    links = last if links is None else links.unionByName(last)
+        links = links.unionByName(new)
+        parts = kept(components(ids, links), "components")
+
+    # Size and position travel as one number to keep the largest shuffle small.
+    place = F.shiftleft("n", 32).bitwiseOR(F.col("at").cast("long"))
+    grams = singles.select("doc_id", "n", F.posexplode("first").alias("at", "h")).select("h", "doc_id", place.alias("place")).join(parts, "doc_id")
+    same, beside = Window.partitionBy("h"), Window.partitionBy("h").orderBy("place", "doc_id")
+    size = lambda place: F.shiftright(place, 32)
+    n, smaller, larger = size(F.col("place")), size(F.lag("place").over(beside)), size(F.lead("place").over(beside))
+    grams = grams.withColumn("near", (smaller * 5 >= n * 4) | (n * 5 >= larger * 4)).withColumn("apart", F.min("part").over(same) < F.max("part").over(same))
+    grams = kept(grams.where("near and apart").select("h", "doc_id", "part", n.alias("n"), F.col("place").bitwiseAND(0xFFFFFFFF).alias("at")), "shared-ngrams")
+    left, right = (grams.select("h", *[F.col(c).alias(f"{side}_{c}") for c in ("doc_id", "n", "at", "part")]) for side in "ab")
+    # The first n-gram that two linked sets share has all the others behind it.
+    near = (F.col("a_part") < F.col("b_part")) & (F.least(F.expr("a_n - a_at"), F.expr("b_n - b_at")) * 9 >= F.expr("a_n + b_n") * 4)
+    pairs = left.join(right, "h").where(near).select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b")).distinct()
+    last = kept(verified(kept(plausible(pairs, singles), "near-pairs"), documents), "links")
     if not last.isEmpty():
-        parts = kept(components(members, links), "components")
+        parts = kept(components(ids, links.unionByName(last)), "components")
 
-    named = classes.join(parts.withColumnRenamed("doc_id", "rep"), "rep", "left").select("digest", F.coalesce("part", "rep").alias("component_id"))
+    named = classes.join(parts, F.col("rep") == F.col("doc_id")).select("digest", F.col("part").alias("component_id"))
     alone = (F.col("n") == 0) | F.col("doc_id").isNull()
-    found = facts.where(~alone).join(named, "digest").select("doc_id", F.col("n").alias("n_shingles"), "component_id")
+    found = facts.where(~alone).select("doc_id", "n", "digest").join(named, "digest").select("doc_id", F.col("n").alias("n_shingles"), "component_id")
     return found.unionByName(facts.where(alone).select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id")))
 
 
-def repeats(rows: DataFrame) -> bool:
-    """Whether a ``doc_id`` comes more than once."""
-    return not rows.groupBy("doc_id").count().where("count > 1").isEmpty()
-
-
 def components(members: DataFrame, links: DataFrame) -> DataFrame:
     """``doc_id, part`` for the documents under the links found so far."""
     nodes = members.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("seed"))
