@@ -38,22 +38,42 @@ COUNTED_TOGETHER = 2_000_000
 #: First n-grams of a document by which it meets its near copies.
 EARLY = 4
 
+#: Turns in which near copies join by those; what is still apart then is compared in full.
+TURNS = 3
+
+#: Words whose hashes a task remembers at a time.
+WORDS_REMEMBERED = 500_000
+
 #: Sets compared with one document at a time; more are compared in several groups.
 SETS_TOGETHER = 64
 
 
+class WordHashes(dict):
+    """Hashes of words, each computed once while it is remembered."""
+
+    def __missing__(self, word: bytes) -> int:
+        import xxhash
+
+        if len(self) >= WORDS_REMEMBERED:
+            self.clear()
+        self[word] = found = xxhash.xxh3_64_intdigest(word)
+        return found
+
+
+word_hashes = WordHashes()
+
+
 def ngram_set(text: str | None, n: int = 5):
     """Sorted 64-bit hashes of a text's n-grams; of all its words if they are fewer.
 
     Words are what stands between ASCII white space; A-Z count as a-z.
     """
     import numpy as np
-    import xxhash
 
     words = (text or "").encode().lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    mixed = np.array([xxhash.xxh3_64_intdigest(w) for w in words], np.uint64)
+    mixed = np.fromiter(map(word_hashes.__getitem__, words), np.uint64, len(words))
     size = min(n, len(words))
     out = np.full(len(words) - size + 1, size, np.uint64)
     for i in range(size):
@@ -125,7 +145,7 @@ def prefixes(documents: DataFrame, frequent: list[int]) -> DataFrame:
             sizes, digests, sketches, firsts = [], [], [], []
             for text in batch["text"]:
                 grams = ngram_set(text.as_py())
-                last = np.isin(grams, late, assume_unique=True)
+                last = np.searchsorted(late, grams, "right") > np.searchsorted(late, grams)
                 first = np.concatenate([grams[~last], grams[last]])[: len(grams) - -(-4 * len(grams) // 5) + 1]
                 sizes.append(len(grams))
                 digests.append(hashlib.md5(grams.tobytes()).digest())
@@ -246,10 +266,8 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     parts = kept(components(ids, links), "components")
 
     early = kept(singles.select("doc_id", "n", F.explode(F.slice("first", 1, EARLY)).alias("h")), "early-ngrams")
-    turn = 0
-    while True:
+    for turn in range(TURNS):
         # Another member stands for each component every turn, so a document meets different neighbours.
-        turn += 1
         one = F.struct(F.xxhash64("h", "doc_id", F.lit(turn)).alias("any"), "n", "doc_id")
         here = early.join(parts, "doc_id").groupBy("h", "part").agg(F.min(one).alias("one"))
         beside = Window.partitionBy("h").orderBy(F.floor(F.log("one.n") * 10), "one.any")
