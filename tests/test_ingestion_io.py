@@ -3,6 +3,7 @@
 import json
 import os
 import tempfile
+from datetime import datetime
 
 import duckdb
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from wordimpact.plans import ingestion as I
 from wordimpact.plans.feeds import GENERATION
 from wordimpact.plans.reports import feed_report
 from wordimpact.sinks.zones import copy_files
-from wordimpact.sources.payloads import page_outcomes
+from wordimpact.sources.payloads import body_status, page_outcomes
 from wordimpact.sources.tables import read_table
 from wordimpact.sources.zones import list_files
 
@@ -48,13 +49,51 @@ def test_run_writes_zones_once(spark):
         assert df.select("page", "position").distinct().count() == n
         raw = spark.read.json(f"{ws}/raw/{key}.json")
         assert raw.select("page").distinct().count() == status[("extraction", key)]
-    # a second run over the same workspace changes nothing and writes no duplicates
+    # a second run over the same pages changes nothing and writes no duplicates
     again = {(r.step, r.dataset_key): r.items for r in I.run_ingestion(spark, payloads, sources, ws, copy=False).collect()}
     assert again == status
     for key in {k for k, _ in expected}:
         assert spark.read.parquet(f"{ws}/compressed/{key}.parquet").count() == status[("compression", key)]
 
 
+def test_later_runs_read_new_pages(spark):
+    sources = spark.createDataFrame([("a", "x", None)], "name string, category string, url string")
+    schema = "source_name string, category string, page bigint, run_started timestamp, attempt int, http_status int, error string, body string"
+    page = lambda n, day, body: ("a", "x", n, datetime(2024, 1, day), 1, 200, None, body)
+    ws = tempfile.mkdtemp(prefix="runs-")
+    both = I.IngestionConfig(steps={"extraction": True, "compression": True})
+    first = spark.createDataFrame([page(1, 1, '{"data": [{"v": 1}]}')], schema)
+    second = spark.createDataFrame([page(1, 2, '{"data": [{"v": 2}]}'), page(2, 2, '{"data": [{"v": 3}, {"v": 4}]}')], schema)
+    values = lambda: sorted(r.v for r in spark.read.parquet(f"{ws}/compressed/a_x.parquet").collect())
+    I.run_ingestion(spark, first, sources, ws, config=both)
+    assert values() == [1]
+    I.run_ingestion(spark, second, sources, ws, config=both)
+    assert values() == [2, 3, 4]
+    alone = I.run_ingestion(spark, second, sources, ws, config=I.IngestionConfig(steps={"compression": True})).collect()
+    assert [tuple(r) for r in alone] == [("compression", "a_x", 3)]
+
+
+def test_failed_copy_is_tried_again(spark):
+    root = tempfile.mkdtemp(prefix="copies-")
+    path = f"{root}/raw/a_x.json/part-0.json"
+    listing = spark.createDataFrame([(f"file://{path}", "raw", 3)], "path string, zone string, length bigint")
+    sources = spark.createDataFrame([("a", "x", None)], "name string, category string, url string")
+    send = lambda: I.run_ingestion(
+        spark, None, sources, f"{root}/ws", config=I.IngestionConfig(steps={"send_raw": True}), listing=listing,
+        dest_raw=f"file://{root}/r/", dest_compressed=f"file://{root}/c/", copy=True,
+    ).first()["items"]
+    assert send() == 0
+    os.makedirs(os.path.dirname(path))
+    with open(path, "w") as file:
+        file.write("{}\n")
+    assert send() == 1 and os.path.exists(f"{root}/r/a_x.json/part-0.json")
+
+
+def test_long_quoted_body_is_one_value(spark):
+    bodies = spark.createDataFrame([('"' + "ab\\n" * 50_000 + '"',), ('"a" "b"',)], "body string")
+    assert [r[0] for r in bodies.select(body_status("body")).collect()] == ["ok", "malformed"]
+
+
 def test_restart_replaces_partial_outputs(spark):
     payloads, sources = _tables(spark)
     ws = tempfile.mkdtemp(prefix="restart-")

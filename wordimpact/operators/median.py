@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordimpact.operators.joins import null_safe_join
+from wordimpact.sinks.zones import ensure_checkpoint_dir
 
 
 def group_medians(df: DataFrame, group: Sequence[str], value: str, partitions: int | None = None) -> DataFrame:
@@ -28,9 +29,12 @@ def group_medians(df: DataFrame, group: Sequence[str], value: str, partitions: i
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counted = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+    # Stored with its task numbers: range bounds are sampled, so computing the
+    # partitions a second time could place values in other tasks.
+    ensure_checkpoint_dir(spark)
     ranged = counted.repartitionByRange(parts, *[F.col(g).asc_nulls_first() for g in group], F.col(value).asc()).withColumn(
         "_pid", F.spark_partition_id()
-    )
+    ).checkpoint()
     # Rows of each (task, group) and, per group, the rows in earlier tasks.
     per_task = ranged.groupBy("_pid", *group).agg(F.sum("_c").alias("_task_rows"))
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -28,13 +28,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for intermediate tables, under the cluster's checkpoint folder.
 
     The checkpoint folder (``spark.checkpoint.dir``) is the shared location
-    every executor can reach.  Only when the session names none (a local
-    session) does this pick a temporary folder and set it as checkpoint
-    folder.
+    every executor can reach.  A local session that names none gets a
+    temporary folder as checkpoint folder; on a cluster that is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="wordimpact-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
