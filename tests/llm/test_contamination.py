@@ -30,3 +30,19 @@ def test_reworded_items(spark):
     assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == {None, 3, 5, 6, 7, 8}
     assert contamination.contaminated(docs, benchmark.limit(0)).count() == 0
     assert contamination.contaminated(docs.limit(0), benchmark).count() == 0
+
+
+def test_slots_are_compared_where_words_match(spark):
+    fruit = "Ann puts 3 apples and 5 pears into a basket and carries all of them home, how many fruits are there?"
+    numbered = ITEM.replace("40", "65")
+    texts = {
+        1: ITEM.replace("returns", "then returns"),
+        2: ITEM.replace("and returns", "returns"),
+        3: fruit.replace("3", "4").replace("5", "4"),  # different values may become equal
+        4: f"{ITEM} {numbered}",  # each copy has numbers of its own
+        5: ITEM.replace("40", "65", 1) + " " + ITEM.replace("40", "65", 1),
+    }
+    docs = spark.createDataFrame([(*r, 0) for r in texts.items()], COLUMNS)
+    benchmark = spark.createDataFrame([(1, ITEM), (2, fruit)], "item_id long, text string")
+    got = sorted((r.doc_id, r.item_id) for r in contamination.contaminated(docs, benchmark).collect())
+    assert got == [(1, 1), (2, 1), (3, 2), (4, 1)]

@@ -4,14 +4,15 @@ A question copied with new numbers, names or units keeps its wording.  So
 texts become templates: numbers, names and units turn into typed slots, all
 other words stay, in lower case.  Windows of a document's template are
 joined by hash with those of the items.  A document holds an item when at
-least half of the item's windows are found, and when the slots agree: where
-the item repeats a value the document repeats its own, and different values
-stay different.
+least half of the item's windows are found in places whose slots agree:
+where the item repeats a value, the document repeats its own.  Slots are
+compared only inside the windows found, so words put in or left out between
+them do no harm.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordimpact.llm.tables import kept
@@ -50,26 +51,45 @@ def template(words: Column) -> Column:
     return F.transform(words, slot)
 
 
-def windows(texts: DataFrame, key: str, sizes: list[int]) -> DataFrame:
-    """``key, at, size, h``: every window of a column ``words``, as a hash."""
+def windows(texts: DataFrame, key: str, sizes: list[int], *more: str) -> DataFrame:
+    """``key, at, size, h``: every window of a column ``words``, as a hash; arrays named in ``more`` are cut alike."""
 
-    def hashes(size: int) -> Column:
+    def cut(size: int) -> Column:
         starts = F.when(F.size("words") >= size, F.sequence(F.lit(1), F.size("words") - size + 1))
-        return F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, size)))
+        part = lambda i: [F.slice(name, i, size).alias(name) for name in more]
+        return F.transform(starts, lambda i: F.struct(F.xxhash64(F.slice("words", i, size)).alias("h"), *part(i)))
 
-    parts = [texts.select(key, F.lit(n).alias("size"), F.posexplode(hashes(n)).alias("at", "h")) for n in sizes]
+    parts = [texts.select(key, F.lit(n).alias("size"), F.posexplode(cut(n)).alias("at", "x")).select(key, "size", "at", "x.*") for n in sizes]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
 
 
-def slots_agree(item: Column, document: Column, form: Column) -> Column:
-    """Whether each value of the item's slots always stands for one value of the document's, and the other way round."""
-    triples = F.zip_with(F.arrays_zip(item.alias("a"), document.alias("b")), form, lambda x, f: F.struct(x["a"].alias("a"), x["b"].alias("b"), f.alias("f")))
-    slots = F.filter(triples, lambda x: x["f"].isin(NUMBER, NAME, UNIT) & x["b"].isNotNull() & x["a"].isNotNull())
-    count = lambda *names: F.size(F.array_distinct(F.transform(slots, lambda x: F.struct(*[x[n] for n in names]))))
-    return (count("a", "b") == count("a")) & (count("a", "b") == count("b"))
+def slot_values(raw: Column, words: Column) -> Column:
+    """What fills each slot of a template, in lower case; null for other words."""
+    return F.zip_with(raw, words, lambda x, form: F.when(form.startswith("#"), F.lower(x)))
+
+
+def agreeing(hits: DataFrame) -> DataFrame:
+    """Those of the windows found that lie in places whose slots agree.
+
+    ``hits`` has ``doc_id, item_id, at, item_at, h`` and the slots' values on
+    both sides, ``asked`` and ``given``.  A window that stands several times
+    in the item counts where most others have the same distance.  A place
+    goes on while the item's windows follow in their order, so each copy in
+    a document is judged by itself.
+    """
+    pair = ["doc_id", "item_id"]
+    line = Window.partitionBy(*pair, F.col("at") - F.col("item_at"))
+    best = Window.partitionBy(*pair, "at").orderBy(F.desc("beside"), "item_at")
+    order = Window.partitionBy(*pair).orderBy("at")
+    one = hits.withColumn("beside", F.count("*").over(line)).withColumn("rank", F.row_number().over(best)).where("rank = 1")
+    back = F.coalesce((F.col("item_at") <= F.lag("item_at").over(order)).cast("int"), F.lit(0))
+    one = one.withColumn("back", back).withColumn("place", F.sum("back").over(order))
+    values = one.select(*pair, "place", F.explode(F.arrays_zip("asked", "given")).alias("x")).where("x.asked is not null")
+    unlike = values.groupBy(*pair, "place", "x.asked").agg(F.min("x.given").alias("a"), F.max("x.given").alias("b")).where("a != b")
+    return one.join(unlike.select(*pair, "place").distinct(), [*pair, "place"], "left_anti")
 
 
 def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -81,28 +101,29 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     are left out.
     """
     items = benchmark.select("item_id", marked_words(F.col("text")).alias("raw")).dropna().distinct()
-    items = kept(items.withColumn("words", template(F.col("raw"))).where(F.exists("words", lambda x: ~x.startswith("#"))), "benchmark-items")
+    items = items.withColumn("words", template(F.col("raw"))).where(F.exists("words", lambda x: ~x.startswith("#")))
+    items = kept(items.select("item_id", "words", slot_values(F.col("raw"), F.col("words")).alias("asked")), "benchmark-items")
     sizes = [r[0] for r in items.select(F.least(F.size("words"), F.lit(WINDOW))).distinct().collect()]  # at most WINDOW numbers
     if not sizes:
         sizes = [WINDOW]
-    asked = windows(items, "item_id", sizes).join(items.select("item_id", F.least(F.size("words"), F.lit(WINDOW)).alias("size")).distinct(), ["item_id", "size"])
-    asked = kept(asked.withColumnRenamed("at", "item_at"), "benchmark-windows")
+    own = items.select("item_id", F.least(F.size("words"), F.lit(WINDOW)).alias("size")).distinct()
+    item_windows = lambda of, *more: windows(of, "item_id", sizes, *more).join(own, ["item_id", "size"]).withColumnRenamed("at", "item_at")
+    asked = kept(item_windows(items), "benchmark-windows")
     totals = asked.groupBy("item_id").agg(F.countDistinct("h").alias("total"))
 
-    texts = documents.where("doc_id is not null").select("doc_id", template(marked_words(F.col("text"))).alias("words"))
-    hits = windows(texts, "doc_id", sizes).join(asked, ["size", "h"])
-    shared = hits.groupBy("doc_id", "item_id").agg(F.count_distinct("h").alias("found"), F.mode(F.col("at") - F.col("item_at"), True).alias("shift"))
-    shared = shared.join(totals, "item_id").withColumn("share", F.col("found") / F.col("total")).where(F.col("share") >= LEAST_SHARE)
-    shared = kept(shared.select("doc_id", "item_id", "share", "shift"), "shared-items")
-
-    both = shared.join(items, "item_id").where(F.exists("words", lambda x: x.startswith("#")))
-    both = both.join(documents.select("doc_id", F.col("text").alias("_text")), "doc_id").withColumn("other", marked_words(F.col("_text")))
-    first = F.greatest(F.col("shift"), F.lit(0))
-    beside = lambda name, gap: F.slice(name, gap + 1, F.size("raw"))
-    missing = F.greatest(-F.col("shift"), F.lit(0))
-    agree = slots_agree(beside("raw", missing), beside("other", first), beside("words", missing))
-    unlike = both.where(~agree).select("doc_id", "item_id").distinct()
-    return shared.join(unlike, ["doc_id", "item_id"], "left_anti").select("doc_id", "item_id", "share")
+    def shares(hits: DataFrame) -> DataFrame:
+        found = hits.groupBy("doc_id", "item_id").agg(F.count_distinct("h").alias("found")).join(totals, "item_id")
+        return found.withColumn("share", F.col("found") / F.col("total")).where(F.col("share") >= LEAST_SHARE).select("doc_id", "item_id", "share")
+
+    texts = documents.where("doc_id is not null").withColumn("raw", marked_words(F.col("text"))).select("doc_id", "raw", template(F.col("raw")).alias("words"))
+    shared = kept(shares(windows(texts, "doc_id", sizes).join(asked, ["size", "h"])), "shared-items")
+
+    filled = items.where(F.exists("asked", lambda x: x.isNotNull()))
+    judged = shared.join(filled.select("item_id").distinct(), "item_id", "left_semi")
+    there = texts.join(judged.select("doc_id").distinct(), "doc_id", "left_semi").withColumn("given", slot_values(F.col("raw"), F.col("words")))
+    hits = windows(there, "doc_id", sizes, "given").join(item_windows(filled, "asked"), ["size", "h"])
+    agreed = shares(agreeing(hits.join(judged.select("doc_id", "item_id"), ["doc_id", "item_id"], "left_semi")))
+    return shared.join(filled.select("item_id").distinct(), "item_id", "left_anti").select("doc_id", "item_id", "share").unionByName(agreed)
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
