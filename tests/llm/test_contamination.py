@@ -46,3 +46,17 @@ def test_slots_are_compared_where_words_match(spark):
     benchmark = spark.createDataFrame([(1, ITEM), (2, fruit)], "item_id long, text string")
     got = sorted((r.doc_id, r.item_id) for r in contamination.contaminated(docs, benchmark).collect())
     assert got == [(1, 1), (2, 1), (3, 2), (4, 1)]
+
+
+def test_names_at_the_start_of_sentences(spark):
+    item = "Weng earns 12 dollars an hour. Weng works 5 days a week."
+    texts = {
+        1: item.replace("Weng", "Maria"),
+        2: item.replace("Weng", "Maria", 1).replace("Weng", "Omar"),  # two people instead of one: another question
+        3: f"We know that {item.replace('Weng', 'Omar')}",
+        4: "Explain tides. Learn how plants grow.",
+    }
+    docs = spark.createDataFrame([(*r, 0) for r in texts.items()], COLUMNS)
+    benchmark = spark.createDataFrame([(1, item), (2, "Explain how plants grow.")], "item_id long, text string")
+    got = sorted((r.doc_id, r.item_id) for r in contamination.contaminated(docs, benchmark).collect())
+    assert got == [(1, 1), (3, 1)]

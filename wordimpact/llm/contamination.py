@@ -8,10 +8,15 @@ least half of the item's windows are found in places whose slots agree:
 where the item repeats a value, the document repeats its own.  Slots are
 compared only inside the windows found, so words put in or left out between
 them do no harm.
+
+A capital at the start of a sentence may belong to a name or not.  So each
+text has two templates, one with such words as words and one with them as
+names, and an item is held when one of its own two is.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,15 +38,24 @@ WINDOW = 8
 #: Share of an item's windows that a document must hold.
 LEAST_SHARE = 0.5
 
+#: Other words that a window needs before the start of a sentence counts as a name in it; "Explain #name" would be found everywhere.
+LEAST_WORDS = 4
+
 
 def marked_words(text: Column) -> Column:
-    """Words and numbers of a text; words with a capital inside a sentence get a ``#`` in front."""
+    """Words and numbers of a text.
+
+    Words with a capital inside a sentence get a ``#`` in front, others with
+    a capital a ``^`` unless they are common words such as "The".
+    """
+    common = "|".join(w.capitalize() for w in StopWordsRemover.loadDefaultStopWords("english") if w.isalpha())
     text = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<=[\p{L}\p{N},;] )(?=\p{Lu}\p{Ll})", "#")
-    return F.regexp_extract_all(text, F.lit(r"#?[\p{L}\p{M}]+|\p{N}+(?:[.,]\p{N}+)*"), F.lit(0))
+    text = F.regexp_replace(text, rf"(?<![\p{{L}}\p{{M}}\p{{N}}#])(?=\p{{Lu}}\p{{Ll}})(?!(?:{common})(?![\p{{L}}\p{{M}}]))", "^")
+    return F.regexp_extract_all(text, F.lit(r"(?:#|\^(?=\p{Lu}\p{Ll}))?[\p{L}\p{M}]+|\p{N}+(?:[.,]\p{N}+)*"), F.lit(0))
 
 
 def template(words: Column) -> Column:
-    """Marked words with numbers, names and units as slots."""
+    """Marked words with numbers, names and units as slots; those marked ``^`` keep their mark."""
     number = lambda x: F.substring(x, 1, 1).between("0", "9")
 
     def slot(x: Column, i: Column) -> Column:
@@ -51,15 +65,29 @@ def template(words: Column) -> Column:
     return F.transform(words, slot)
 
 
-def windows(texts: DataFrame, key: str, sizes: list[int], *more: str) -> DataFrame:
-    """``key, at, size, h``: every window of a column ``words``, as a hash; arrays named in ``more`` are cut alike."""
+def both_templates(texts: DataFrame) -> DataFrame:
+    """A column ``raw`` of marked words gets ``words`` and ``named``, its templates without and with names at the start of sentences, and ``starts``, where they differ."""
+    texts = texts.withColumn("_marked", template(F.col("raw"))).withColumn("starts", F.transform("_marked", lambda x: x.startswith("^")))
+    words = F.transform("_marked", lambda x: F.when(x.startswith("^"), F.substr(x, F.lit(2))).otherwise(x))
+    named = F.transform("_marked", lambda x: F.when(x.startswith("^"), F.lit(NAME)).otherwise(x))
+    return texts.withColumn("words", words).withColumn("named", named).drop("_marked")
+
+
+def windows(texts: DataFrame, keys: list[str], sizes: list[int], templates: dict[str, list[str]]) -> DataFrame:
+    """``keys, size, at, h``: every window of the templates, as a hash.
+
+    Other arrays listed for a template are cut alike.  Of ``named``, only
+    windows that differ from those of ``words`` are given.
+    """
 
-    def cut(size: int) -> Column:
-        starts = F.when(F.size("words") >= size, F.sequence(F.lit(1), F.size("words") - size + 1))
-        part = lambda i: [F.slice(name, i, size).alias(name) for name in more]
-        return F.transform(starts, lambda i: F.struct(F.xxhash64(F.slice("words", i, size)).alias("h"), *part(i)))
+    def cut(size: int, name: str) -> Column:
+        starts = F.when(F.size(name) >= size, F.sequence(F.lit(1), F.size(name) - size + 1))
+        if name == "named":
+            starts = F.filter(starts, lambda i: F.array_contains(F.slice("starts", i, size), True))
+        part = lambda i: [F.slice(x, i, size).alias(f"part{k}") for k, x in enumerate(templates[name])]
+        return F.coalesce(F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(name, i, size)).alias("h"), *part(i))), F.array())
 
-    parts = [texts.select(key, F.lit(n).alias("size"), F.posexplode(cut(n)).alias("at", "x")).select(key, "size", "at", "x.*") for n in sizes]
+    parts = [texts.select(*keys, F.lit(n).alias("size"), F.explode(F.concat(*[cut(n, name) for name in templates])).alias("x")).select(*keys, "size", "x.*") for n in sizes]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -68,19 +96,19 @@ def windows(texts: DataFrame, key: str, sizes: list[int], *more: str) -> DataFra
 
 def slot_values(raw: Column, words: Column) -> Column:
     """What fills each slot of a template, in lower case; null for other words."""
-    return F.zip_with(raw, words, lambda x, form: F.when(form.startswith("#"), F.lower(x)))
+    return F.zip_with(raw, words, lambda x, form: F.when(form.startswith("#"), F.lower(F.ltrim(x, F.lit("#^")))))
 
 
 def agreeing(hits: DataFrame) -> DataFrame:
     """Those of the windows found that lie in places whose slots agree.
 
-    ``hits`` has ``doc_id, item_id, at, item_at, h`` and the slots' values on
+    ``hits`` has ``doc_id, item_id, form, at, item_at, h`` and the slots' values on
     both sides, ``asked`` and ``given``.  A window that stands several times
     in the item counts where most others have the same distance.  A place
     goes on while the item's windows follow in their order, so each copy in
     a document is judged by itself.
     """
-    pair = ["doc_id", "item_id"]
+    pair = ["doc_id", "item_id", "form"]
     line = Window.partitionBy(*pair, F.col("at") - F.col("item_at"))
     best = Window.partitionBy(*pair, "at").orderBy(F.desc("beside"), "item_at")
     order = Window.partitionBy(*pair).orderBy("at")
@@ -100,30 +128,38 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     given several times gives one row per pair of ids; rows without an id
     are left out.
     """
-    items = benchmark.select("item_id", marked_words(F.col("text")).alias("raw")).dropna().distinct()
-    items = items.withColumn("words", template(F.col("raw"))).where(F.exists("words", lambda x: ~x.startswith("#")))
-    items = kept(items.select("item_id", "words", slot_values(F.col("raw"), F.col("words")).alias("asked")), "benchmark-items")
+    items = both_templates(benchmark.select("item_id", marked_words(F.col("text")).alias("raw")).dropna().distinct())
+    items = items.where(F.exists("words", lambda x: ~x.startswith("#")))
+    second = items.where(F.array_contains("starts", True)).withColumn("words", F.col("named")).withColumn("form", F.lit(2))
+    items = items.withColumn("form", F.lit(1)).withColumn("starts", F.transform("starts", lambda x: F.lit(False))).unionByName(second)
+    items = kept(items.select("item_id", "form", "words", "starts", slot_values(F.col("raw"), F.col("words")).alias("values")), "benchmark-items")
     sizes = [r[0] for r in items.select(F.least(F.size("words"), F.lit(WINDOW))).distinct().collect()]  # at most WINDOW numbers
     if not sizes:
         sizes = [WINDOW]
-    own = items.select("item_id", F.least(F.size("words"), F.lit(WINDOW)).alias("size")).distinct()
-    item_windows = lambda of, *more: windows(of, "item_id", sizes, *more).join(own, ["item_id", "size"]).withColumnRenamed("at", "item_at")
-    asked = kept(item_windows(items), "benchmark-windows")
-    totals = asked.groupBy("item_id").agg(F.countDistinct("h").alias("total"))
+    item = ["item_id", "form"]
+    own = items.select(*item, F.least(F.size("words"), F.lit(WINDOW)).alias("size")).distinct()
+    cut = windows(items, item, sizes, {"words": ["words", "starts", "values"]}).join(own, [*item, "size"])
+    telling = ~F.array_contains("part1", True) | (F.size(F.filter("part0", lambda x: ~x.startswith("#"))) >= LEAST_WORDS)
+    cut = kept(cut.select(*item, "size", F.col("at").alias("item_at"), "h", F.col("part2").alias("asked"), telling.alias("telling")), "benchmark-windows")
+    totals = cut.groupBy(*item).agg(F.countDistinct("h").alias("total"))
+    cut = cut.where("telling").drop("telling")
+    searched = kept(cut.select(*item, "size", "h").distinct(), "benchmark-hashes")
 
     def shares(hits: DataFrame) -> DataFrame:
-        found = hits.groupBy("doc_id", "item_id").agg(F.count_distinct("h").alias("found")).join(totals, "item_id")
-        return found.withColumn("share", F.col("found") / F.col("total")).where(F.col("share") >= LEAST_SHARE).select("doc_id", "item_id", "share")
-
-    texts = documents.where("doc_id is not null").withColumn("raw", marked_words(F.col("text"))).select("doc_id", "raw", template(F.col("raw")).alias("words"))
-    shared = kept(shares(windows(texts, "doc_id", sizes).join(asked, ["size", "h"])), "shared-items")
-
-    filled = items.where(F.exists("asked", lambda x: x.isNotNull()))
-    judged = shared.join(filled.select("item_id").distinct(), "item_id", "left_semi")
-    there = texts.join(judged.select("doc_id").distinct(), "doc_id", "left_semi").withColumn("given", slot_values(F.col("raw"), F.col("words")))
-    hits = windows(there, "doc_id", sizes, "given").join(item_windows(filled, "asked"), ["size", "h"])
-    agreed = shares(agreeing(hits.join(judged.select("doc_id", "item_id"), ["doc_id", "item_id"], "left_semi")))
-    return shared.join(filled.select("item_id").distinct(), "item_id", "left_anti").select("doc_id", "item_id", "share").unionByName(agreed)
+        found = hits.groupBy("doc_id", *item).agg(F.count_distinct("h").alias("found")).join(totals, item)
+        return found.withColumn("share", F.col("found") / F.col("total")).where(F.col("share") >= LEAST_SHARE).select("doc_id", *item, "share")
+
+    texts = both_templates(documents.where("doc_id is not null").select("doc_id", marked_words(F.col("text")).alias("raw")))
+    shared = kept(shares(windows(texts, ["doc_id"], sizes, {"words": [], "named": []}).join(searched, ["size", "h"])), "shared-items")
+
+    filled = items.where(F.exists("values", lambda x: x.isNotNull())).select(*item).distinct()
+    judged = shared.join(filled, item, "left_semi").select("doc_id", *item)
+    there = texts.join(judged.select("doc_id").distinct(), "doc_id", "left_semi")
+    there = there.withColumn("inside", slot_values(F.col("raw"), F.col("words"))).withColumn("all", slot_values(F.col("raw"), F.col("named")))
+    given = windows(there, ["doc_id"], sizes, {"words": ["inside"], "named": ["all"]}).withColumnRenamed("part0", "given")
+    agreed = shares(agreeing(given.join(cut, ["size", "h"]).join(judged, ["doc_id", *item], "left_semi")))
+    held = shared.join(filled, item, "left_anti").select("doc_id", *item, "share").unionByName(agreed)
+    return held.groupBy("doc_id", "item_id").agg(F.max("share").alias("share"))
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
