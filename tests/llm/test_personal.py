@@ -48,3 +48,17 @@ def test_patterns_find_other_forms(spark):
     assert masked[0].text == "Please call me: [PHONE] soon. The number of 123456780 is high"
     assert [masked[i].text for i in (10, 11, 12)] == texts[-2:] + texts[-1:]
     assert all(r.n_chars == len(r.text) for r in masked.values())
+
+
+def masked_texts(spark, texts):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    return [r.text for r in personal.mask_personal_data(docs).orderBy("doc_id").collect()]
+
+
+def test_more_unknown_than_known_values(spark):
+    # Made-up numbers: few of the fixed form, more of another, one text many times, and a pattern that mostly stands before words.
+    texts = [f"call me +1 (555) 010-{i}999 or write to +1 (555) 010-{i}999" for i in range(4)] + [f"call me 555.01{i}" for i in range(10, 19)]
+    texts += ["call me later"] * 30 + ["write to 555.0177"] + [f"write to the office {w}" for w in ("a", "b", "c")]
+    got = masked_texts(spark, texts)
+    assert got[4:13] == ["call me [PHONE]"] * 9
+    assert got[13:] == texts[13:]

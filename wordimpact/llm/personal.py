@@ -4,8 +4,8 @@ E-mail addresses, IP addresses, payment cards and phone numbers of a fixed
 form are found by pattern and checked (number ranges, check digits).  They
 are the seeds for finding identifiers of other forms: the two words before
 a seed make a lexical pattern, a pattern is trusted as far as what follows
-it is known, and what follows trusted patterns becomes known in turn.  This
-goes on until no pattern's trust changes.  Only identifier-like tokens
+it is known, and what follows trusted patterns is found.  Equal texts count
+once.  Only identifier-like tokens
 (with several digits, or an ``@``) can be found, and only patterns with
 several different known values are used, so common words teach nothing.
 
@@ -15,7 +15,7 @@ built-in functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordimpact.llm.tables import kept
@@ -36,7 +36,7 @@ TOKEN = r"(?<![A-Za-z0-9@._+()/:-])[A-Za-z0-9@._+()/:-]{6,}+"
 
 SPAN = "struct<start: int, stop: int, value: string, before: string>"
 
-#: A pattern needs this many different known values, and this share of known ones among all that follow it.
+#: A pattern needs this many different known values, and this share of known ones among its places without unknown ones.
 LEAST_VALUES = 3
 LEAST_TRUST = 0.8
 
@@ -123,47 +123,53 @@ def word_pairs(text: Column) -> Column:
 
 
 def pattern_counts(pairs: DataFrame, patterns: DataFrame) -> DataFrame:
-    """``pattern, shown``: how often each pattern stands among the word pairs ``h``."""
+    """``pattern, shown``: how often each pattern stands among the word pairs ``h``, each place ``at`` of a ``text`` counted once."""
     hashed = patterns.select("pattern", F.xxhash64(F.split_part("pattern", F.lit(" "), F.lit(1)), F.split_part("pattern", F.lit(" "), F.lit(2))).alias("h"))
-    return pairs.join(hashed, "h").groupBy("pattern").agg(F.count("*").alias("shown"))
+    places = pairs.join(hashed, "h").select("pattern", "text", "at").distinct()
+    return places.groupBy("pattern").agg(F.count("*").alias("shown"))
+
+
+def spread_trust(edges: DataFrame, counts: DataFrame) -> DataFrame:
+    """``pattern, of``: the patterns trusted for a kind.
+
+    ``edges`` has ``pattern, value, kind, n``, ``counts`` has ``pattern, shown``.
+    An unknown value is worth as much as its pattern, so a pattern's trust t
+    = (known + t * unknown) / shown, which is known / (shown - unknown).
+    """
+    fixed = F.coalesce(F.sum(F.when(F.col("kind").isNotNull(), F.col("n"))), F.lit(0))
+    facts = edges.groupBy("pattern").agg(F.sum("n").alias("followed"), fixed.alias("fixed")).join(counts, "pattern", "left")
+    bare = F.greatest(F.coalesce("shown", F.lit(0)) - F.col("followed"), F.lit(0))
+    facts = kept(facts.select("pattern", "fixed", bare.alias("bare")), "pattern-facts")
+    seeds = edges.where("kind is not null").select("value", F.col("kind").alias("of")).distinct()
+    sure = F.coalesce(F.sum(F.when(F.col("kind").isNotNull(), F.col("n"))), F.lit(0))
+    scored = edges.join(seeds, "value").where("kind is null or kind = of").groupBy("pattern", "of")
+    scored = scored.agg(F.countDistinct("value").alias("values"), F.sum("n").alias("known"), sure.alias("sure")).join(facts, "pattern")
+    # Fixed forms of other kinds speak against the pattern, as places do that no identifier follows.
+    others = F.col("bare") + F.col("fixed") - F.col("sure")
+    enough = (F.col("values") >= LEAST_VALUES) & (F.col("known") >= LEAST_TRUST * (F.col("known") + others))
+    return kept(scored.where(enough).select("pattern", "of"), "trusted-patterns")
 
 
 def trusted_patterns(documents: DataFrame, found: DataFrame) -> DataFrame:
     """``pattern, kind`` of word pairs that are nearly always followed by data of one kind.
 
-    ``found`` comes from ``identifiers``.  A pattern's trust is the share of its places in the texts that
-    a value of its kind follows; an unknown value counts as much as the
-    most trusted pattern before it.  The two are computed in turn until
-    they settle, which patterns with more unknown than known values, left
-    out here, could delay without end.
-
-    Most word pairs stand before other words too.  The texts with fixed
-    forms alone show that, so only the few patterns left are counted in all
-    texts.
+    ``found`` comes from ``identifiers``.  Most word pairs stand before other
+    words too.  The texts with fixed forms alone show that, so only the few
+    patterns that could be trusted by those are counted in all texts.
     """
-    spans = found.select(F.explode(F.concat("_base", "_other")).alias("x")).select("x.*").where("pattern != ''")
+    spans = found.select("_text", F.explode(F.concat("_base", "_other")).alias("x")).select("_text", "x.*").where("pattern != ''")
+    spans = spans.select("pattern", "value", "kind", F.xxhash64("_text", "start").alias("place")).distinct()
     pairs = kept(spans.groupBy("pattern", "value", "kind").agg(F.count("*").alias("n")), "pattern-values")
-    known = F.when(F.col("kind").isNotNull(), F.col("n"))
-    unknown = pairs.where("kind is null").groupBy("pattern").agg(F.sum("n").alias("unknown"))
-    seeds = pairs.where("kind is not null").groupBy("pattern", F.col("kind").alias("of")).agg(F.countDistinct("value").alias("values"), F.sum(known).alias("known"))
-    seeds = seeds.join(unknown, "pattern", "left").where((F.col("values") >= LEAST_VALUES) & (F.col("known") >= F.coalesce("unknown", F.lit(0))))
-    seeds = kept(seeds.select("pattern", "of", (F.col("known") + F.coalesce("unknown", F.lit(0))).alias("followed")), "patterns")
-    here = pattern_counts(found.select(F.explode("_pairs").alias("h")), seeds.select("pattern").distinct())
-    seeds = kept(seeds.join(here, "pattern").where(F.col("followed") >= LEAST_TRUST * F.col("shown")).select("pattern", "of"), "likely-patterns")
-    everywhere = documents.select(F.explode(word_pairs(F.col("text"))).alias("h"))
-    edges = pairs.join(seeds, "pattern").join(pattern_counts(everywhere, seeds.select("pattern").distinct()), "pattern")
-    edges = kept(edges, "pattern-edges")
-    trust, before = edges.select("pattern", "of").distinct().withColumn("trust", F.lit(0.0)), -1.0
-    while True:
-        best = F.max("trust").over(Window.partitionBy("value", "of"))
-        own = F.when(F.col("kind").isNull(), best).otherwise((F.col("kind") == F.col("of")).cast("double"))
-        scored = edges.join(trust, ["pattern", "of"]).withColumn("own", own)
-        trust = scored.groupBy("pattern", "of").agg(F.least(F.lit(1.0), F.sum(F.col("own") * F.col("n")) / F.max("shown")).alias("trust"))
-        trust = kept(trust, "pattern-trust")
-        total = trust.agg(F.sum("trust")).first()[0] or 0.0
-        if total - before < 1e-3:
-            return trust.where(F.col("trust") >= LEAST_TRUST).groupBy("pattern").agg(F.min("of").alias("kind"))
-        before = total
+    several = pairs.groupBy("pattern").agg(F.countDistinct("value").alias("values"), F.sum("n").alias("followed")).where(F.col("values") >= LEAST_VALUES)
+    several = kept(several.select("pattern", "followed"), "patterns")
+    here = kept(pattern_counts(found.select(F.xxhash64("_text").alias("text"), F.posexplode("_pairs").alias("at", "h")), several), "pattern-counts")
+    likely = several.join(here, "pattern", "left").where(F.col("followed") >= LEAST_TRUST * F.coalesce("shown", F.lit(0)))
+    edges = kept(pairs.join(likely.select("pattern"), "pattern"), "pattern-edges")
+    likely = spread_trust(edges, here).select("pattern").distinct()
+    everywhere = documents.select(F.xxhash64("text").alias("text"), F.posexplode(word_pairs(F.col("text"))).alias("at", "h"))
+    counts = kept(pattern_counts(everywhere, likely), "pattern-counts")
+    edges = kept(edges.join(likely, "pattern"), "pattern-edges")
+    return spread_trust(edges, counts).groupBy("pattern").agg(F.min("of").alias("kind"))
 
 
 def find_personal_data(documents: DataFrame, columns: list[str]) -> DataFrame:
