@@ -62,3 +62,12 @@ def test_more_unknown_than_known_values(spark):
     got = masked_texts(spark, texts)
     assert got[4:13] == ["call me [PHONE]"] * 9
     assert got[13:] == texts[13:]
+
+
+def test_found_values_lead_to_further_patterns(spark):
+    # Made-up numbers: only "call me" stands before the fixed form; "reach me" shares its other numbers, "text me" those of "reach me".
+    texts = [f"call me +1 (555) 010-{i}999" for i in range(4)] + [f"call me 555.010{i}" for i in range(4)]
+    texts += [f"reach me 555.010{i}" for i in range(8)] + [f"text me 555.010{i}" for i in range(4, 12)] + [f"section number 2024.{i}" for i in range(8)]
+    got = masked_texts(spark, texts)
+    assert got[8:16] == ["reach me [PHONE]"] * 8 and got[16:24] == ["text me [PHONE]"] * 8
+    assert got[24:] == texts[24:]

@@ -4,8 +4,9 @@ E-mail addresses, IP addresses, payment cards and phone numbers of a fixed
 form are found by pattern and checked (number ranges, check digits).  They
 are the seeds for finding identifiers of other forms: the two words before
 a seed make a lexical pattern, a pattern is trusted as far as what follows
-it is known, and what follows trusted patterns is found.  Equal texts count
-once.  Only identifier-like tokens
+it is known, and what follows trusted patterns becomes known in turn and
+leads to further patterns.  This goes on until no pattern is added.  Equal
+texts count once.  Only identifier-like tokens
 (with several digits, or an ``@``) can be found, and only patterns with
 several different known values are used, so common words teach nothing.
 
@@ -130,24 +131,33 @@ def pattern_counts(pairs: DataFrame, patterns: DataFrame) -> DataFrame:
 
 
 def spread_trust(edges: DataFrame, counts: DataFrame) -> DataFrame:
-    """``pattern, of``: the patterns trusted for a kind.
+    """``pattern, of``: the patterns trusted for a kind, found in rounds.
 
     ``edges`` has ``pattern, value, kind, n``, ``counts`` has ``pattern, shown``.
     An unknown value is worth as much as its pattern, so a pattern's trust t
     = (known + t * unknown) / shown, which is known / (shown - unknown).
+    Values that follow a trusted pattern are known in the next round.  That
+    only ever adds to a pattern's trust, so the rounds end.
     """
     fixed = F.coalesce(F.sum(F.when(F.col("kind").isNotNull(), F.col("n"))), F.lit(0))
     facts = edges.groupBy("pattern").agg(F.sum("n").alias("followed"), fixed.alias("fixed")).join(counts, "pattern", "left")
     bare = F.greatest(F.coalesce("shown", F.lit(0)) - F.col("followed"), F.lit(0))
     facts = kept(facts.select("pattern", "fixed", bare.alias("bare")), "pattern-facts")
     seeds = edges.where("kind is not null").select("value", F.col("kind").alias("of")).distinct()
-    sure = F.coalesce(F.sum(F.when(F.col("kind").isNotNull(), F.col("n"))), F.lit(0))
-    scored = edges.join(seeds, "value").where("kind is null or kind = of").groupBy("pattern", "of")
-    scored = scored.agg(F.countDistinct("value").alias("values"), F.sum("n").alias("known"), sure.alias("sure")).join(facts, "pattern")
-    # Fixed forms of other kinds speak against the pattern, as places do that no identifier follows.
-    others = F.col("bare") + F.col("fixed") - F.col("sure")
-    enough = (F.col("values") >= LEAST_VALUES) & (F.col("known") >= LEAST_TRUST * (F.col("known") + others))
-    return kept(scored.where(enough).select("pattern", "of"), "trusted-patterns")
+    known, before = seeds, 0
+    while True:
+        sure = F.coalesce(F.sum(F.when(F.col("kind").isNotNull(), F.col("n"))), F.lit(0))
+        scored = edges.join(known, "value").where("kind is null or kind = of").groupBy("pattern", "of")
+        scored = scored.agg(F.countDistinct("value").alias("values"), F.sum("n").alias("known"), sure.alias("sure")).join(facts, "pattern")
+        # Fixed forms of other kinds speak against the pattern, as places do that no identifier follows.
+        others = F.col("bare") + F.col("fixed") - F.col("sure")
+        enough = (F.col("values") >= LEAST_VALUES) & (F.col("known") >= LEAST_TRUST * (F.col("known") + others))
+        trusted = kept(scored.where(enough).select("pattern", "of"), "trusted-patterns")
+        count = trusted.count()
+        if count == before:
+            return trusted
+        before = count
+        known = seeds.unionByName(edges.where("kind is null").join(trusted, "pattern").select("value", "of")).distinct()
 
 
 def trusted_patterns(documents: DataFrame, found: DataFrame) -> DataFrame:
