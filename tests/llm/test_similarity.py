@@ -50,3 +50,9 @@ def test_equals_all_pairs(spark):
     stay = similarity.one_of_each_group(odd)
     assert {r.doc_id for r in stay.collect()} == {None} | {c for _, _, c in want} and stay.columns == docs.columns
     assert similarity.similar_documents(docs.limit(0)).count() == 0
+
+
+def test_repeated_rows_stay_once(spark):
+    rows = [(1, "a b c"), (1, "a b c"), (1, "d e f"), (2, "a b c"), (3, None), (3, None), (4, ""), (None, "a b c"), (None, "a b c"), (None, "g")]
+    stay = similarity.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, stay))) == sorted(map(str, set(rows) - {(2, "a b c")}))

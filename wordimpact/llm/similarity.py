@@ -309,9 +309,17 @@ def components(members: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def one_of_each_group(documents: DataFrame) -> DataFrame:
-    """The documents without near copies: of each component, the one with the smallest ``doc_id`` stays."""
+    """The documents without near copies: of each component, the one with the smallest ``doc_id`` stays.
+
+    Of rows with the same id and text, or the same text and no id, one stays.
+    """
     others = similar_documents(documents).where("component_id < doc_id").select("doc_id").distinct()
-    return documents.join(others, "doc_id", "left_anti").select(documents.columns)
+    key = F.concat_ws(" ", F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), F.coalesce(F.md5(F.col("text").cast("binary")), F.lit("-")))
+    rest = documents.join(others, "doc_id", "left_anti").withColumn("_key", key)
+    # Only repeated rows are moved to find one of each; all others stay where they are.
+    repeated = kept(rest.groupBy("_key").count().where("count > 1").select("_key"), "repeated-rows")
+    once = rest.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
+    return rest.join(repeated, "_key", "left_anti").unionByName(once).select(documents.columns)
 
 
 def similar_documents_table(spark: SparkSession, data_dir: str) -> DataFrame:
