@@ -14,6 +14,15 @@ Layout:
 * ``sinks``      -- writers: Parquet zones, catalog tables, merges.
 * ``plans``      -- the named jobs, each ``(spark, data_dir) -> DataFrame``.
 * ``streaming``  -- Structured Streaming versions of the incremental jobs.
+
+The package is registered for pickling by value, so executors can run its
+helpers without the package being installed on them.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"

@@ -4,25 +4,18 @@ Spark SQL has no Unicode normalization function, so NFC runs as an
 Arrow-batched pandas UDF.  Callers apply it to distinct values after a
 pre-aggregation wherever they can, so the Python cost grows with the number
 of distinct names rather than with the number of rows.
-
-The package is registered for pickling by value, so executors can run these
-helpers without the package being installed on them.
 """
 
 from __future__ import annotations
 
-import sys
 import unicodedata
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
-
 
 @pandas_udf(StringType())
 def _nfc(texts: pd.Series) -> pd.Series:
