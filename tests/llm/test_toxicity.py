@@ -30,3 +30,15 @@ def test_held_out_texts(spark):
     odd = spark.createDataFrame([(1, None, 5), (2, "", 5), (3, "blorp snarg fleep blorp", 5), (3, "blorp snarg fleep blorp", 5), (None, "fine", 5)], "doc_id long, text string, severity int")
     assert sorted((r.doc_id or 0) for r in toxicity.without_toxic(odd.unionByName(docs, True), labels).where("severity = 5").collect()) == [0, 1, 2]
     assert not any(r.toxic for r in toxicity.graded_documents(odd, labels.limit(0)).collect())
+    assert toxicity.graded_documents(docs.limit(0), labels).count() == 0
+
+
+def test_row_order_does_not_matter(spark):
+    rows, new = made_up(1500, 6), made_up(200, 8)
+    models = []
+    for seed in range(3):
+        random.Random(seed).shuffle(rows)
+        docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+        models.append(toxicity.train_on_labels(docs, spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")))
+    assert models[0] == models[1] == models[2]
+    assert all((models[0].severity(t) >= toxicity.REJECTED_FROM) == bool(bad) for _, t, bad in new)

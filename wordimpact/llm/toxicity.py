@@ -12,6 +12,7 @@ so the many harmless words of a long text cannot add up to a grade.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterable
@@ -20,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordimpact.llm.tables import kept
 from wordimpact.sources.tables import read_table
 
 #: The model is fitted on at most this many labelled documents, chosen by a hash of their id.
@@ -58,107 +60,124 @@ class SeverityModel:
 
     def severity(self, text: str | None) -> float:
         """Expected grade of a text."""
-        import math
-
         weights = self.weights
         score = sum(weights[w] * math.log2(1 + n) for w, n in word_counts(text).items() if w in weights)
         return sum(1 / (1 + math.exp(min(700.0, t - score))) for t in self.thresholds)
 
 
-def telling_words(texts: list[Counter], toxic: list[bool]) -> dict[str, float]:
-    """Words with how many standard deviations their number of toxic texts is off the expected one."""
-    share = sum(toxic) / max(1, len(toxic))
-    if not 0 < share < 1:
-        return {}
-    seen, bad = Counter(), Counter()
-    for words, is_toxic in zip(texts, toxic):
-        seen.update(words.keys())
-        if is_toxic:
-            bad.update(words.keys())
-    off = {w: (bad[w] - n * share) / (n * share * (1 - share)) ** 0.5 for w, n in seen.items() if n >= 5}
-    return {w: x for w, x in off.items() if abs(x) >= LEAST_DEVIATION}
+def telling_words(texts: DataFrame, share: float) -> dict[str, float]:
+    """Words with how many standard deviations their number of toxic texts is off the expected one.
+
+    ``texts`` has each text's ``words`` and whether it is ``toxic``; ``share`` of them are.
+    """
+    words = texts.select("toxic", F.explode("words").alias("word", "times")).groupBy("word")
+    words = words.agg(F.count("*").alias("n"), F.count_if("toxic").alias("bad")).where("n >= 5")
+    off = (F.col("bad") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share))
+    return {r.word: r.off for r in words.select("word", off.alias("off")).where(F.abs("off") >= LEAST_DEVIATION).collect()}
 
 
 def severity_grades(texts: list[Counter], toxic: list[bool], words: dict[str, float]) -> list[int]:
     """Grades for texts labelled only toxic or not.
 
     Toxic texts are divided into equal parts by how many words typical of
-    toxic texts they hold; the others have grade 0.
+    toxic texts they hold, repeated ones counting less, as in the score; the
+    others have grade 0.
     """
-    amounts = [sum(n for w, n in t.items() if words.get(w, 0) > 0 and not w.endswith("*")) for t in texts]
+    amounts = [sum(math.log2(1 + n) for w, n in t.items() if words.get(w, 0) > 0 and not w.endswith("*")) for t in texts]
     ordered = sorted(a for a, is_toxic in zip(amounts, toxic) if is_toxic)
     cuts = [ordered[len(ordered) * i // TOXIC_GRADES] for i in range(1, TOXIC_GRADES)] if ordered else []
     return [1 + sum(a >= c for c in cuts) if is_toxic else 0 for a, is_toxic in zip(amounts, toxic)]
 
 
-def fit_severity(texts: list[Counter], grades: list[int], features: Iterable[str], steps: int = 2000) -> SeverityModel:
-    """Fit weights and thresholds to graded texts by gradient descent with momentum and a small penalty on weights."""
+def highest_point(value_and_slope, start, tolerance: float = 1e-6, steps: int = 1000):
+    """Where a concave function is highest, by the limited-memory BFGS method.
+
+    ``value_and_slope`` may return a value of minus infinity outside its range.
+    """
+    import numpy as np
+
+    point, (value, slope), moves = start, value_and_slope(start), []
+    for _ in range(steps):
+        if np.abs(slope).max() < tolerance:
+            break
+        direction, used = slope.copy(), []
+        for move, bend in reversed(moves):
+            used.append(move @ direction / (move @ bend))
+            direction -= used[-1] * bend
+        if moves:
+            direction *= moves[-1][0] @ moves[-1][1] / (moves[-1][1] @ moves[-1][1])
+        for (move, bend), along in zip(moves, reversed(used)):
+            direction += (along - bend @ direction / (move @ bend)) * move
+        length = 1.0
+        while (found := value_and_slope(point + length * direction))[0] < value + 1e-4 * length * (slope @ direction):
+            length /= 2
+            if length < 1e-12:
+                return point
+        move, bend = length * direction, slope - found[1]
+        if move @ bend > 1e-12 * (bend @ bend):
+            moves = [*moves[-9:], (move, bend)]
+        point, (value, slope) = point + move, found
+    return point
+
+
+def fit_severity(texts: list[Counter], grades: list[int], features: Iterable[str], penalty: float = 1e-4) -> SeverityModel:
+    """The most likely weights and thresholds for graded texts, with a small penalty on weights."""
     import numpy as np
 
     place = {w: i for i, w in enumerate(sorted(features))}
     if not texts or not max(grades):
         return SeverityModel({}, (1e9,))
-    found = [(row, place[w], n) for row, t in enumerate(texts) for w, n in t.items() if w in place]
+    found = [(row, place[w], n) for row, t in enumerate(texts) for w, n in sorted(t.items()) if w in place]
     rows, columns, counts = np.array(found, dtype=np.int64).reshape(-1, 3).T
-    values, above = np.log2(1 + counts), np.array([[g > j for j in range(max(grades))] for g in grades], dtype=float)
-    weights, first, gaps = np.zeros(len(place)), 1.0, np.zeros(max(grades) - 1)
-    speed = [np.zeros_like(weights), 0.0, np.zeros_like(gaps)]
-    for _ in range(steps):
-        thresholds = first + np.concatenate([[0.0], np.cumsum(np.exp(gaps))])
+    values, at, every = np.log2(1 + counts), np.array(grades), np.arange(len(texts))
+
+    def likelihood(point):
+        weights, thresholds = point[: len(place)], point[len(place) :]
+        if (np.diff(thresholds) <= 0).any():
+            return -np.inf, point
         score = np.bincount(rows, values * weights[columns], len(texts))
-        chance = 1 / (1 + np.exp(np.clip(thresholds - score[:, None], -50, 50)))
+        chance = 1 / (1 + np.exp(np.clip(thresholds - score[:, None], -500, 500)))
         # A grade's likelihood is the difference of neighbouring chances.
-        padded = np.hstack([np.ones((len(texts), 1)), chance, np.zeros((len(texts), 1))])
-        at, every = np.array(grades), np.arange(len(texts))
-        likelihood = np.maximum(padded[every, at] - padded[every, at + 1], 1e-12)
-        slope = padded * (1 - padded)
-        lower, upper = slope[every, at] / likelihood, slope[every, at + 1] / likelihood
-        by_score = (lower - upper) / len(texts)
-        by_threshold = np.zeros(above.shape[1] + 2)
-        np.add.at(by_threshold, at, -lower / len(texts))
-        np.add.at(by_threshold, at + 1, upper / len(texts))
-        by_threshold = by_threshold[1:-1]
-        by_gap = np.cumsum(by_threshold[::-1])[::-1][1:] * np.exp(gaps)
-        by_weight = np.bincount(columns, values * by_score[rows], len(place)) - 1e-5 * weights
-        for i, step in enumerate((by_weight, by_threshold.sum(), by_gap)):
-            speed[i] = 0.9 * speed[i] + np.clip(step, -1, 1)
-        weights, first, gaps = weights + 2 * speed[0], first + 2 * speed[1], np.clip(gaps + 2 * speed[2], -3, 3)
-    thresholds = first + np.concatenate([[0.0], np.cumsum(np.exp(gaps))])
-    return SeverityModel({w: float(weights[i]) for w, i in place.items()}, tuple(map(float, thresholds)))
+        chance = np.hstack([np.ones((len(texts), 1)), chance, np.zeros((len(texts), 1))])
+        grade = np.maximum(chance[every, at] - chance[every, at + 1], 1e-300)
+        slope = chance * (1 - chance)
+        lower, upper = slope[every, at] / grade, slope[every, at + 1] / grade
+        by_weight = np.bincount(columns, values * (lower - upper)[rows], len(place)) / len(texts) - penalty * weights
+        by_threshold = (np.bincount(at + 1, upper, len(thresholds) + 2) - np.bincount(at, lower, len(thresholds) + 2))[1:-1] / len(texts)
+        return np.log(grade).mean() - penalty / 2 * (weights @ weights), np.concatenate([by_weight, by_threshold])
+
+    point = highest_point(likelihood, np.concatenate([np.zeros(len(place)), np.arange(1.0, max(grades) + 1)]))
+    return SeverityModel({w: float(point[i]) for w, i in place.items()}, tuple(map(float, point[len(place) :])))
 
 
 def train_on_labels(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> SeverityModel:
     """A model from documents labelled ``toxic`` 0 or 1; without toxic ones it finds every text harmless.
 
-    Of texts that share their first words in hash order, as copies do, only
-    one is used, so no often repeated text passes for a rule.
+    Of texts with the same set of words, as copies have, only one is used, so
+    no often repeated text passes for a rule.  Only the telling words of each
+    text reach the driver, in an order that does not depend on Spark.
     """
     chosen = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     texts = documents.select("doc_id", "text").join(chosen, "doc_id")
 
     def count(batches):
         import hashlib
-        import json
 
         import pyarrow as pa
 
         for batch in batches:
-            out = []
-            for text in batch["text"]:
-                words = word_counts(text.as_py())
-                first = sorted(hashlib.md5(w.encode()).hexdigest() for w in words)[:4]
-                out.append((json.dumps(words), " ".join(first)))
-            columns = list(zip(*out)) or [(), ()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.string()), pa.array(columns[1], pa.string()), batch["toxic"].cast(pa.int32())], names=["words", "first", "toxic"]
-            )
-
-    import json
-
-    counted = texts.select("text", F.col("toxic").cast("int")).mapInArrow(count, "words string, first string, toxic int")
-    rows = counted.groupBy("first").agg(F.max_by("words", F.struct("toxic", "words")).alias("words"), F.max("toxic").alias("toxic")).collect()
-    words, toxic = [Counter(json.loads(r["words"])) for r in rows], [r["toxic"] > 0 for r in rows]
-    telling = telling_words(words, toxic)
+            words = [word_counts(text.as_py()) for text in batch["text"]]
+            same = [hashlib.md5(" ".join(sorted(w)).encode()).hexdigest() for w in words]
+            counts = pa.array([list(w.items()) for w in words], pa.map_(pa.string(), pa.int32()))
+            yield pa.RecordBatch.from_arrays([counts, pa.array(same, pa.string()), batch["digest"], batch["toxic"]], ["words", "same", "digest", "toxic"])
+
+    counted = texts.select("text", F.sha2("text", 256).alias("digest"), (F.col("toxic") > 0).alias("toxic"))
+    counted = counted.mapInArrow(count, "words map<string,int>, same string, digest string, toxic boolean").groupBy("same")
+    counted = kept(counted.agg(F.max_by("words", F.struct("toxic", "digest")).alias("words"), F.max("toxic").alias("toxic")), "labelled_texts")
+    number, bad = counted.agg(F.count("*"), F.count_if("toxic")).first()
+    telling = telling_words(counted, bad / number) if 0 < bad < number else {}
+    rows = counted.select("toxic", F.map_filter("words", lambda word, _: word.isin(*telling)).alias("words")).orderBy("same").collect()
+    words, toxic = [Counter(r.words) for r in rows], [r.toxic for r in rows]
     return fit_severity(words, severity_grades(words, toxic, telling), telling)
 
 
@@ -173,13 +192,18 @@ def severity(text: Column, model: SeverityModel) -> Column:
 
 
 def graded_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, severity, toxic`` of every row; ``toxic`` says whether it is rejected."""
+    """``doc_id, severity, toxic`` of every row; ``toxic`` says whether it is rejected.
+
+    Repeated rows and rows without an id are graded one by one, and a null
+    text like an empty one.  Without labels of both kinds every text is
+    harmless; without documents there are no rows.
+    """
     graded = documents.select("doc_id", severity(F.col("text"), train_on_labels(documents, labels)).alias("severity"))
     return graded.withColumn("toxic", F.col("severity") >= REJECTED_FROM)
 
 
 def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents whose expected severity is low."""
+    """The documents whose expected severity is low, with all their columns; odd rows count as in ``graded_documents``."""
     return documents.where(severity(F.col("text"), train_on_labels(documents, labels)) < REJECTED_FROM)
 
 
