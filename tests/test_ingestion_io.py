@@ -13,7 +13,7 @@ from wordimpact.plans import ingestion as I
 from wordimpact.plans.feeds import GENERATION
 from wordimpact.plans.reports import feed_report
 from wordimpact.sinks.zones import copy_files
-from wordimpact.sources.payloads import body_status, page_outcomes
+from wordimpact.sources.payloads import body_status, data_array, page_outcomes
 from wordimpact.sources.tables import read_table
 from wordimpact.sources.zones import list_files
 
@@ -90,8 +90,20 @@ def test_failed_copy_is_tried_again(spark):
 
 
 def test_long_quoted_body_is_one_value(spark):
-    bodies = spark.createDataFrame([('"' + "ab\\n" * 50_000 + '"',), ('"a" "b"',)], "body string")
-    assert [r[0] for r in bodies.select(body_status("body")).collect()] == ["ok", "malformed"]
+    long = '"' + "ab\\n" * 50_000 + '"'
+    rows = [(long, "ok"), ('"a" "b"', "malformed"), ('{"data":[]} {"x":1}', "malformed"), ('{"data":[1]} junk}', "malformed"), ("[1] [2]", "malformed")]
+    rows += [('{"data":[1]', "malformed"), ("1,2", "malformed"), ("{'a':1}", "malformed"), ("", "malformed"), (None, "malformed")]
+    rows += [('{"a":1,"a":NaN}', "ok"), (' {"data": []}\n', "ok"), ("-Infinity", "ok"), ("{ }", "empty"), ("-0.0", "empty"), ("null", "empty")]
+    got = spark.createDataFrame(rows, "body string, want string").select(body_status("body").alias("got"), "want", F.left("body", F.lit(20)))
+    assert got.where("got <> want").collect() == []
+    large = F.concat(F.lit('{"data": ["'), F.repeat(F.lit("x"), 140_000_000), F.lit('"]}'))
+    assert spark.range(1).select(body_status(large)).first()[0] == "ok"
+
+
+def test_numbers_keep_their_written_form(spark):
+    body = '{"data": [{"a": 1.0, "b": -1e3, "c": "x-1", "d": null, "a2": [1]}, 5, {"a": NaN, "a": 1.50}]}'
+    records = spark.range(1).select(F.explode(data_array(F.lit(body))).alias("r")).collect()
+    assert [r.r for r in records] == [{"a": "1.0", "b": "-1e3", "c": "x-1", "d": None, "a2": '["1"]'}, None, {"a": "1.50"}]
 
 
 def test_restart_replaces_partial_outputs(spark):
