@@ -6,13 +6,14 @@ import tempfile
 from datetime import datetime
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from table_checks import data_dir
 from wordimpact.plans import ingestion as I
 from wordimpact.plans.feeds import GENERATION
 from wordimpact.plans.reports import feed_report
-from wordimpact.sinks.zones import copy_files
+from wordimpact.sinks.zones import copy_files, publish_release, show_release, shown_release
 from wordimpact.sources.payloads import body_status, data_array, page_outcomes
 from wordimpact.sources.tables import read_table
 from wordimpact.sources.zones import list_files
@@ -73,6 +74,47 @@ def test_later_runs_read_new_pages(spark):
     assert [tuple(r) for r in alone] == [("compression", "a_x", 3)]
 
 
+def test_each_fetch_updates_all_zones(spark):
+    sources = spark.createDataFrame([("gerador", "residuo_solido", None), ("b", "x", None)], "name string, category string, url string")
+    schema = "source_name string, category string, page bigint, run_started timestamp, attempt int, http_status int, error string, body string"
+    page = lambda n, day, body, status=200: ("gerador", "residuo_solido", n, datetime(2024, 1, day), 1, status, None, body)
+    record = '{"detalhe": "%s", "quantidadegerada": 2, "anogeracao": "2020"}'
+    fetched = spark.createDataFrame(
+        [
+            page(1, 1, '{"data": [' + record % "lodo seco" + "," + record % "lodo" + "]}"), page(300, 1, '{"data": [' + record % "pilha" + "]}"),
+            page(1, 2, '{"data": []}'), page(300, 2, None, 500), page(2, 2, '{"data": [5]}'),
+            page(300, 3, '{"data": []} x'), page(300, 4, '{"data": []}'),
+        ],
+        schema,
+    )
+    ws = tempfile.mkdtemp(prefix="fetches-")
+    run = lambda: sorted(
+        (r.run_started.day, r.new_pages, r.raw_pages, r.records, r.report_rows)
+        for r in I.run_each_fetch(spark, fetched, sources, ws, f"file://{ws}/r/", f"file://{ws}/c/", "test_fetches").where("dataset_key <> 'b_x'").collect()
+    )
+    states = run()
+    assert states == [(1, 2, 2, 3, 3), (2, 2, 3, 2, 1), (3, 0, 3, 2, 1), (4, 1, 3, 1, 0)]
+    assert spark.read.parquet(f"{ws}/c/gerador_residuo_solido.parquet").count() >= 1
+    assert spark.read.parquet(f"{ws}/compressed/gerador_residuo_solido.parquet").count() == 1
+    skipped = {(r.run, r.step, r.dataset_key, r.reason) for r in spark.read.parquet(f"{ws}/skipped_sources").collect()}
+    assert (3, "extraction", "gerador_residuo_solido", "no usable page") in skipped and (1, "compression", "b_x", "no raw data") in skipped
+    assert (1, "extraction", "gerador_residuo_solido", "no usable page") not in skipped
+
+
+def test_readers_see_whole_releases(spark):
+    path = tempfile.mkdtemp(prefix="releases-")
+    rows = lambda n: spark.range(n).select("id", (F.col("id") % 3).alias("year"))
+    first = publish_release(spark, rows(9), "test_release", path, ["year"])
+    broken = rows(900).repartition(9).withColumn("id", F.when(F.col("id") == 800, F.raise_error(F.lit("made up"))).otherwise(F.col("id")))
+    with pytest.raises(Exception, match="made up"):
+        publish_release(spark, broken, "test_release", path, ["year"])
+    assert spark.table("test_release").count() == 9 and shown_release(spark, "test_release") == first
+    publish_release(spark, rows(20), "test_release", path, ["year"])
+    assert spark.table("test_release").count() == 20
+    show_release(spark, "test_release", first)
+    assert spark.table("test_release").count() == 9
+
+
 def test_failed_copy_is_tried_again(spark):
     root = tempfile.mkdtemp(prefix="copies-")
     path = f"{root}/raw/a_x.json/part-0.json"

@@ -25,3 +25,13 @@ def _nfc(texts: pd.Series) -> pd.Series:
 def nfc(c: str | Column) -> Column:
     """Unicode NFC form of a text; NULL stays NULL."""
     return _nfc(F.col(c) if isinstance(c, str) else c)
+
+
+@pandas_udf(StringType())
+def _nfd(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda t: unicodedata.normalize("NFD", t) if isinstance(t, str) else t)
+
+
+def nfd(c: str | Column) -> Column:
+    """Unicode NFD form of a text, accents apart from their letters; NULL stays NULL."""
+    return _nfd(F.col(c) if isinstance(c, str) else c)

@@ -2,15 +2,16 @@
 
 Zone layout, under a zone root URI (any Hadoop-compatible file system):
 
-* raw:         ``<root>/<dataset_key>.json/page=<n>/part-*.json`` -- one JSON
-  line per page, ``{"run_started": ..., "body": "<the page's JSON text>"}``.
+* raw:         ``<root>/<dataset_key>.json/pages=<n>/part-*.json`` -- one JSON
+  line per page, ``{"page": ..., "run_started": ..., "body": "<the page's JSON
+  text>"}``, with 256 pages to a folder.
 * compressed:  ``<root>/<dataset_key>.parquet/part-*.parquet`` -- typed
   records with ``page`` and ``position`` columns for document order.
-* standardized: catalog tables partitioned by year.
+* standardized: reports partitioned by year.  Every version is a catalog table
+  of its own, and a view under the report's name shows one of them.
 
-Pages are partitions, so replacing a page is a dynamic partition overwrite:
-only the partitions present in the written data are replaced, and writing
-the same data twice leaves the zone unchanged.
+Replacing pages rewrites only the folders they lie in, and writing the same
+data twice leaves the zone unchanged.
 
 Paths passed in are never deleted; a job only overwrites the datasets it
 writes.
@@ -18,10 +19,17 @@ writes.
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wordimpact.sources.zones import RAW_SCHEMA
+
+#: Pages in one folder of the raw zone.
+PAGES_PER_FOLDER = 256
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
@@ -53,13 +61,18 @@ def zone_path(root: str, key: str, suffix: str) -> str:
 
 
 def write_pages(df: DataFrame, path: str) -> None:
-    """Write page-partitioned JSON lines, replacing only the pages present in ``df``."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("page")
-        .json(path)
-    )
+    """Put page bodies (``page, run_started, body``) into a raw dataset; of each page the latest run's body stays."""
+    ensure_checkpoint_dir(df.sparkSession)
+    pages = df.select("page", "run_started", "body").withColumn("pages", F.floor(F.col("page") / PAGES_PER_FOLDER))
+    try:
+        stored = df.sparkSession.read.schema(f"{RAW_SCHEMA}, pages BIGINT").json(path)
+        pages = pages.unionByName(stored.join(pages.select("pages").distinct(), "pages", "left_semi"))
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+    latest = pages.groupBy("pages", "page").agg(F.max("run_started").alias("run_started"), F.max_by("body", "run_started").alias("body"))
+    latest = latest.repartition("pages").checkpoint()
+    latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("pages").json(path)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, dynamic: bool = False) -> None:
@@ -72,19 +85,31 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     w.parquet(path)
 
 
-def register_table(spark: SparkSession, df: DataFrame, name: str, path: str, partition_by: list[str]) -> DataFrame:
-    """Save a report as an external catalog table at ``path`` and return it read by name.
+def publish_release(spark: SparkSession, df: DataFrame, name: str, path: str, partition_by: list[str]) -> str:
+    """Write a new release of a report below ``path``, then show it under ``name``; returns the release.
 
-    The table is replaced as a whole, so a rerun never appends.  Readers
-    filtering on the partition column touch only its folders.
+    Readers see the release before until the new one is complete, also when
+    its write fails.  Earlier releases stay; ``show_release`` restores one.
     """
-    (
-        df.write.mode("overwrite")
-        .format("parquet")
-        .partitionBy(*partition_by)
-        .option("path", path)
-        .saveAsTable(name)
-    )
+    release = f"{name}_{dt.datetime.now(dt.timezone.utc):%Y%m%d_%H%M%S_%f}"
+    df.write.format("parquet").partitionBy(*partition_by).option("path", f"{path.rstrip('/')}/{release}").saveAsTable(release)
+    show_release(spark, name, release)
+    return release
+
+
+def show_release(spark: SparkSession, name: str, release: str) -> None:
+    """Let ``name`` show one release, in a single change of the catalog."""
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` TBLPROPERTIES ('release' = '{release}') AS SELECT * FROM `{release}`")
+
+
+def shown_release(spark: SparkSession, name: str) -> str:
+    """The release that readers of ``name`` see."""
+    return spark.sql(f"SHOW TBLPROPERTIES `{name}` ('release')").first()["value"]
+
+
+def register_table(spark: SparkSession, df: DataFrame, name: str, path: str, partition_by: list[str]) -> DataFrame:
+    """Publish a report as the catalog's ``name`` and return it read by that name."""
+    publish_release(spark, df, name, path, partition_by)
     return spark.table(name)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RAW_SCHEMA = "run_started TIMESTAMP, body STRING"
+RAW_SCHEMA = "page BIGINT, run_started TIMESTAMP, body STRING"
 
 
 def list_files(spark: SparkSession, root: str, zone: str) -> DataFrame:
@@ -46,14 +46,14 @@ def dataset_stem(path: str | Column, zone: str | Column) -> Column:
 def read_raw_bodies(spark: SparkSession, raw_root: str) -> DataFrame:
     """Page bodies of every dataset in a raw zone: ``dataset_key, page, run_started, body``.
 
-    One scan over all ``<key>.json`` folders; the dataset key and page come
-    from each file's path.
+    One scan over all ``<key>.json`` folders; the dataset key comes from each
+    file's path.
     """
     df = spark.read.schema(RAW_SCHEMA).option("recursiveFileLookup", "true").json(f"{raw_root.rstrip('/')}/*.json")
     path = F.col("_metadata.file_path")
     return df.select(
-        F.regexp_extract(path, r"/([^/]+)\.json/page=[0-9]+/", 1).alias("dataset_key"),
-        F.regexp_extract(path, r"/page=([0-9]+)/", 1).cast("bigint").alias("page"),
+        F.regexp_extract(path, r"/([^/]+)\.json/pages=[0-9]+/", 1).alias("dataset_key"),
+        "page",
         "run_started",
         "body",
     )
