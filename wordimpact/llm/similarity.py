@@ -2,8 +2,9 @@
 
 Two documents link when their sets of n-grams are at least 80 % alike.
 
-1. Each text becomes a set of 64-bit n-gram hashes in one global order:
-   frequent n-grams last, else by hash.  Equal sets are joined to one.
+1. Each text becomes a set of 64-bit n-gram hashes in one global order, the
+   rarest n-grams first.  Rarity comes from a table of counts of fixed size,
+   in which n-grams share places.  Equal sets are joined to one.
 2. Near copies mostly share one of their very first n-grams.  There, each
    document is compared with one neighbour a turn, and what has linked goes
    on as one component, so copies join without yielding all their pairs.
@@ -29,10 +30,10 @@ from wordimpact.llm.tables import kept
 from wordimpact.operators.graph import connected_components
 from wordimpact.sources.tables import read_table
 
-#: N-grams in more than this share of all documents stand last; at most (mean set size / share) of them exist.
-FREQUENT_SHARE = 1 / 2000
+#: Places of the table that n-grams are counted in; every task receives it (4 MB).
+PLACES = 1 << 20
 
-#: N-grams counted together before those seen only once or twice are left out of the frequency count.
+#: N-grams counted together.
 COUNTED_TOGETHER = 2_000_000
 
 #: First n-grams of a document by which it meets its near copies.
@@ -82,34 +83,56 @@ def ngram_set(text: str | None, n: int = 5):
     return np.unique(out)
 
 
-def frequent_ngrams(documents: DataFrame) -> list[int]:
-    """Hashes of n-grams in many documents, counted where they gather.
+def places_of(grams):
+    """Each hash's place in the table of counts."""
+    import numpy as np
+
+    return (grams >> np.uint64(20) & np.uint64(PLACES - 1)).astype(np.int64)
+
+
+def ngram_counts(documents: DataFrame):
+    """How many n-grams of all documents fall on each place.
 
-    Only the order of comparison depends on them, never the result.
+    A place's count is an upper bound for each of its n-grams, so those in many
+    documents stand out at any size of the table.  Only the order of comparison
+    depends on them, never the result.
     """
+    import numpy as np
+
+    slices = 16
 
     def count(batches) -> Iterator:
-        import numpy as np
         import pyarrow as pa
 
-        def frequent(sets):
-            ids, n = np.unique(np.concatenate(sets), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(ids[n > 2].view(np.int64)), pa.array(n[n > 2])], names=["h", "n"])
-
-        held, size = [], 0
+        total, held, size = np.zeros(PLACES, np.int64), [], 0
         for batch in batches:
             for text in batch["text"]:
-                held.append(ngram_set(text.as_py()))
+                held.append(places_of(ngram_set(text.as_py())))
                 size += len(held[-1])
                 if size >= COUNTED_TOGETHER:
-                    yield frequent(held)
+                    total += np.bincount(np.concatenate(held), minlength=PLACES)
                     held, size = [], 0
         if held:
-            yield frequent(held)
+            total += np.bincount(np.concatenate(held), minlength=PLACES)
+        parts = [part.astype(np.uint32).tobytes() for part in np.split(total, slices)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(slices), pa.int32()), pa.array(parts, pa.binary())], names=["slice", "counts"])
+
+    def add(batches) -> Iterator:
+        import pyarrow as pa
 
-    counts = documents.select("text").mapInArrow(count, "h long, n long").groupBy("h").agg(F.sum("n").alias("n"))
-    least = max(20, documents.count() * FREQUENT_SHARE)
-    return [r["h"] for r in counts.where(F.col("n") > least).select("h").collect()]
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for number, counts in zip(batch["slice"].to_pylist(), batch["counts"]):
+                sums[number] = sums.get(number, 0) + np.frombuffer(counts.as_py(), np.uint32).astype(np.int64)
+        parts = [np.minimum(part, 0xFFFFFFFF).astype(np.uint32).tobytes() for part in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(parts, pa.binary())], names=["slice", "counts"])
+
+    schema = "slice int, counts binary"
+    rows = documents.select("text").mapInArrow(count, schema).repartition(slices, "slice").mapInArrow(add, schema).collect()
+    counts = np.zeros((slices, PLACES // slices), np.uint32)
+    for row in rows:
+        counts[row["slice"]] = np.frombuffer(row["counts"], np.uint32)
+    return counts.ravel()
 
 
 def sketch(grams) -> bytes:
@@ -133,20 +156,21 @@ def sketches_apart(a: bytes, b: bytes) -> int:
     return int(np.bitwise_count(a ^ b).sum())
 
 
-def prefixes(documents: DataFrame, frequent: list[int]) -> DataFrame:
+def prefixes(documents: DataFrame, counts) -> DataFrame:
     """``doc_id, n, digest, sketch, first``: facts of each set, and the n-grams that a linked set must share one of."""
 
+    shared = documents.sparkSession.sparkContext.broadcast(counts)
+
     def cut(batches) -> Iterator:
         import numpy as np
         import pyarrow as pa
 
-        late = np.sort(np.array(frequent, np.int64).view(np.uint64))
         for batch in batches:
             sizes, digests, sketches, firsts = [], [], [], []
             for text in batch["text"]:
                 grams = ngram_set(text.as_py())
-                last = np.searchsorted(late, grams, "right") > np.searchsorted(late, grams)
-                first = np.concatenate([grams[~last], grams[last]])[: len(grams) - -(-4 * len(grams) // 5) + 1]
+                rarest = np.argsort(shared.value[places_of(grams)], kind="stable")
+                first = grams[rarest[: len(grams) - -(-4 * len(grams) // 5) + 1]]
                 sizes.append(len(grams))
                 digests.append(hashlib.md5(grams.tobytes()).digest())
                 sketches.append(sketch(grams))
@@ -255,7 +279,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     one id are one document with the links of each.  Rows without an id keep
     their size and have no component.
     """
-    facts = kept(prefixes(documents, frequent_ngrams(documents)), "ngram-prefixes")
+    facts = kept(prefixes(documents, ngram_counts(documents)), "ngram-prefixes")
     whole = facts.where("n > 0 and doc_id is not null")
     classes = kept(whole.groupBy("digest").agg(F.min("doc_id").alias("rep")), "equal-sets")
     copies = kept(whole.select("doc_id", "digest").join(classes, "digest").where("doc_id > rep").distinct(), "equal-copies")
