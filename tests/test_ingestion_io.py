@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from table_checks import data_dir
+from table_checks import assert_same_rows, data_dir
 from wordimpact.plans import ingestion as I
 from wordimpact.plans.feeds import GENERATION
 from wordimpact.plans.reports import feed_report
@@ -101,6 +101,13 @@ def test_each_fetch_updates_all_zones(spark):
     assert (1, "extraction", "gerador_residuo_solido", "no usable page") not in skipped
 
 
+def test_recorded_fetches_match_sql(spark):
+    got = I.successive_ingestion_runs(spark, data_dir("sf0.01"))
+    assert got.where("report_rows IS NOT NULL").select("dataset_key").distinct().collect() == [(I.GENERATOR_KEY,)]
+    assert got.where("report_rows > 0").count() > 0
+    assert_same_rows(got.drop("report_rows"), I.SUCCESSIVE_ZONES_SQL, "sf0.01")
+
+
 def test_readers_see_whole_releases(spark):
     path = tempfile.mkdtemp(prefix="releases-")
     rows = lambda n: spark.range(n).select("id", (F.col("id") % 3).alias("year"))
