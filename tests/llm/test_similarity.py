@@ -54,5 +54,8 @@ def test_equals_all_pairs(spark):
 
 def test_repeated_rows_stay_once(spark):
     rows = [(1, "a b c"), (1, "a b c"), (1, "d e f"), (2, "a b c"), (3, None), (3, None), (4, ""), (None, "a b c"), (None, "a b c"), (None, "g")]
-    stay = similarity.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    named = spark.createDataFrame([(*r, 7) for r in rows], "doc_id long, text string, _KEY int")
+    stay = similarity.one_of_each_group(named)
+    assert stay.columns == named.columns and {r._KEY for r in stay.collect()} == {7}
+    stay = stay.drop("_KEY").collect()
     assert sorted(map(str, map(tuple, stay))) == sorted(map(str, set(rows) - {(2, "a b c")}))

@@ -339,11 +339,14 @@ def one_of_each_group(documents: DataFrame) -> DataFrame:
     """
     others = similar_documents(documents).where("component_id < doc_id").select("doc_id").distinct()
     key = F.concat_ws(" ", F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), F.coalesce(F.md5(F.col("text").cast("binary")), F.lit("-")))
-    rest = documents.join(others, "doc_id", "left_anti").withColumn("_key", key)
+    own = "_key"
+    while own in map(str.lower, documents.columns):
+        own += "_"
+    rest = documents.join(others, "doc_id", "left_anti").withColumn(own, key)
     # Only repeated rows are moved to find one of each; all others stay where they are.
-    repeated = kept(rest.groupBy("_key").count().where("count > 1").select("_key"), "repeated-rows")
-    once = rest.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
-    return rest.join(repeated, "_key", "left_anti").unionByName(once).select(documents.columns)
+    repeated = kept(rest.groupBy(own).agg(F.count("*").alias("copies")).where("copies > 1").select(own), "repeated-rows")
+    once = rest.join(repeated, own, "left_semi").dropDuplicates([own])
+    return rest.join(repeated, own, "left_anti").unionByName(once).select(documents.columns)
 
 
 def similar_documents_table(spark: SparkSession, data_dir: str) -> DataFrame:
