@@ -21,6 +21,8 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import batched, groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 
@@ -63,12 +65,20 @@ def format_turn(template: ChatTemplate, role: str, text: str) -> list[Segment]:
     ]
 
 
-def read_turn(template: ChatTemplate, segments: list[Segment]) -> tuple[str, str]:
-    """Role and text of a formatted turn."""
-    whole = "".join(text for text, _ in segments)
-    name, _, text = whole.removeprefix(template.turn_start).removesuffix(f"{template.turn_end}\n").partition("\n")
-    role = re.sub(r"\\([\\n])", lambda m: "\n" if m[1] == "n" else "\\", unescape(name))
-    return role, unescape(text)
+def read_turns(template: ChatTemplate, pieces: Iterable[str]) -> Iterator[tuple[str, str]]:
+    """Role and text of every turn in a formatted conversation, which may come in pieces cut anywhere.
+
+    Turns are told apart by the template's marks alone; the longest turn has to fit in memory.
+    """
+    end, rest = f"{template.turn_end}\n", ""
+    for piece in pieces:
+        begin = max(0, len(rest) - len(end))
+        rest += piece
+        while (stop := rest.find(end, begin)) >= 0:
+            name, _, text = rest[:stop].removeprefix(template.turn_start).partition("\n")
+            role = re.sub(r"\\([\\n])", lambda m: "\n" if m[1] == "n" else "\\", unescape(name))
+            yield role, unescape(text)
+            rest, begin = rest[stop + len(end) :], 0
 
 
 def format_turns(template: ChatTemplate, turns: Iterable[tuple]) -> Iterator[tuple[int | None, bool, list[Segment]]]:
@@ -97,7 +107,6 @@ def _turns(batches) -> Iterator[tuple]:
 def _batches(rows: Iterator[tuple], schema, size: int = 1000):
     """Record batches of at most ``size`` rows."""
     import pyarrow as pa
-    from itertools import batched
 
     for part in batched(rows, size):
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*part), schema)], schema=schema)
@@ -133,31 +142,36 @@ def format_conversations(conversations: DataFrame, template: ChatTemplate = Chat
 def conversation_digests(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """What the formatted text of each conversation holds when it is read back.
 
+    The turns are found in the joined text again, not taken from the input.
     ``turns_sha256`` covers role, line break, text and line break of every
     turn; ``loss_chars`` and ``loss_sha256`` cover the text the model is
     trained on; ``formatted_chars`` counts the characters written;
     ``valid`` says whether the turns were in an allowed order.
     """
 
+    def read_back(turns):
+        loss_chars, chars, valid, loss = 0, 0, True, hashlib.sha256()
+
+        def written():
+            nonlocal loss_chars, chars, valid
+            for _, allowed, segments in turns:
+                valid = valid and allowed
+                for part, learned in segments:
+                    chars += len(part)
+                    if learned:
+                        loss_chars += len(unescape(part))
+                        loss.update(unescape(part).encode())
+                    yield part
+
+        n, digest = 0, hashlib.sha256()
+        for role, text in read_turns(template, written()):
+            digest.update(f"{role}\n{text}\n".encode())
+            n += 1
+        return n, digest.hexdigest(), loss_chars, loss.hexdigest(), chars, valid
+
     def rows(batches):
-        current, found = object(), None
-        for conv_id, allowed, segments in format_turns(template, _turns(batches)):
-            if conv_id != current:
-                if found:
-                    yield current, n, turns.hexdigest(), loss_chars, loss.hexdigest(), chars, valid
-                current, found, valid = conv_id, True, True
-                n = loss_chars = chars = 0
-                turns, loss = hashlib.sha256(), hashlib.sha256()
-            role, text = read_turn(template, segments)
-            turns.update(f"{role}\n{text}\n".encode())
-            for part, learned in segments:
-                chars += len(part)
-                if learned:
-                    loss_chars += len(unescape(part))
-                    loss.update(unescape(part).encode())
-            n, valid = n + 1, valid and allowed
-        if found:
-            yield current, n, turns.hexdigest(), loss_chars, loss.hexdigest(), chars, valid
+        for conv_id, turns in groupby(format_turns(template, _turns(batches)), key=itemgetter(0)):
+            yield conv_id, *read_back(turns)
 
     def digest(batches):
         import pyarrow as pa
