@@ -30,3 +30,12 @@ def test_equals_full_scoring(spark, monkeypatch):
     got = search.nearest_vectors(data, F.col("vec_id") % 10 == 0, k=5).collect()
     assert {tuple(r) for r in got} == brute(rows, 5) and len(got) == len(set(got))
     assert search.nearest_vectors(data.limit(0), F.col("vec_id") % 10 == 0).count() == 0
+
+
+def test_repeated_rows_count_once(spark):
+    random.seed(4)
+    rows = [(i, [random.gauss(0, 0.2) for _ in range(8)]) for i in range(60)]
+    larger = [(i, [v[0] + 1, *v[1:]]) for i, v in rows[:20]]
+    data = spark.createDataFrame(rows + larger + rows, "vec_id long, embedding array<double>")
+    got = [tuple(r) for r in search.nearest_vectors(data, F.col("vec_id") % 10 == 0, k=5).collect()]
+    assert set(got) == brute(rows, 5) and len(got) == 30

@@ -66,7 +66,8 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 5, scale: int = 256)
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` is a condition
     on its rows.  Components become ``floor(scale * x)``.  Rows without an
     id, and vectors that are null or hold null or non-finite components, take
-    no part; vectors of different lengths are never compared.
+    no part; vectors of different lengths are never compared.  Of rows with
+    the same id and length, one counts: that with the smallest components in order.
     """
     spark = vectors.sparkSession
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double"))
@@ -86,6 +87,8 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 5, scale: int = 256)
         import numpy as np
         import pandas as pd
 
+        if block.duplicated(["vec_id", "query"]).any():
+            block = block.assign(v=block["v"].map(tuple)).sort_values(["vec_id", "v"]).drop_duplicates(["vec_id", "query"])
         asks = block["query"].to_numpy(dtype=bool)
         if asks.all() or not asks.any():
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
