@@ -71,3 +71,34 @@ def test_found_values_lead_to_further_patterns(spark):
     got = masked_texts(spark, texts)
     assert got[8:16] == ["reach me [PHONE]"] * 8 and got[16:24] == ["text me [PHONE]"] * 8
     assert got[24:] == texts[24:]
+
+
+def test_columns_of_any_name_stay(spark):
+    docs = spark.createDataFrame([(1, "a@b.cd x", "s", "b", "k"), (1, "a@b.cd x", "s", "b", "k"), (None, None, None, None, None)], "doc_id long, text string, spans string, base string, _key string")
+    got = personal.mask_personal_data(docs)
+    assert got.columns == docs.columns
+    assert sorted(got.collect(), key=str) == sorted([(1, "[EMAIL] x", "s", "b", "k")] * 2 + [(None,) * 5], key=str)
+
+
+def test_many_matches_in_one_text(spark):
+    # Made-up addresses and numbers; spans overlap, and there are more than a block holds.
+    text = "".join(f"é user{i}@mail.example, card 4111 1111 1111 1111 ref 1{i}22.5 id{i}99887 +1 (555) 010-9999@x.yz;" for i in range(3 * personal.BLOCK))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    want, at = [], 0
+    spans = sorted((m.start(), i, m.end(), k) for i, (k, (p, ok)) in enumerate(FORMS.items()) for m in re.finditer(p, text) if ok(m[0]))
+    for start, _, end, kind in spans:
+        if start >= at:
+            want += [text[at:start], f"[{kind.upper()}]"]
+        at = max(at, end)
+    assert personal.mask_personal_data(docs).first().text == "".join(want) + text[at:]
+
+
+def test_tokens_apart_from_spans(spark):
+    random.seed(8)
+    rows = []
+    for _ in range(300):
+        cuts = sorted(random.sample(range(200), 12))
+        rows.append(([(a, b, "v", "w") for a, b in zip(cuts[::2], cuts[1::2])], [(a, a + random.randint(1, 30)) for a in random.sample(range(200), random.randint(0, 4))]))
+    data = spark.createDataFrame(rows, f"tokens array<{personal.SPAN}>, base array<struct<start: int, stop: int>>")
+    for row in data.select("*", personal.apart(F.col("tokens"), F.col("base")).alias("got")).collect():
+        assert row.got == [t for t in row.tokens if not any(b.start < t.stop and b.stop > t.start for b in row.base)]

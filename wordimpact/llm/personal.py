@@ -36,25 +36,86 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 TOKEN = r"(?<![A-Za-z0-9@._+()/:-])[A-Za-z0-9@._+()/:-]{6,}+"
 
 SPAN = "struct<start: int, stop: int, value: string, before: string>"
+CUT = "struct<start: int, stop: int, name: string>"
+
+#: Long arrays are gone through in blocks of this many items.
+BLOCK = 256
+
+#: Beyond the last place of any text.
+LAST = (1 << 31) - 1
 
 #: A pattern needs this many different known values, and this share of known ones among its places without unknown ones.
 LEAST_VALUES = 3
 LEAST_TRUST = 0.8
 
 
+def blocks(items: Column, size: int = BLOCK) -> Column:
+    """An array cut into arrays of ``size`` items; the last one may be shorter or empty.
+
+    The array is passed on as the only item of another, so that it is computed once and not for every block.
+    """
+    cut = lambda whole: F.transform(F.sequence(F.lit(0), F.size(whole), F.lit(size)), lambda i: F.slice(whole, i + 1, size))
+    return F.flatten(F.transform(F.array(items), cut))
+
+
+def gathered(items: Column, carry: Column, step, kind: str) -> Column:
+    """What ``step`` gives for each item in order, in one array of ``kind``.
+
+    ``step(carry, item)`` returns the next carry and an array of results.
+    Results are joined within blocks first, so that a long array is not
+    copied for every item.
+    """
+    state = lambda carry, found: F.struct(carry.alias("carry"), found.alias("found"))
+
+    def add(now: Column, item: Column) -> Column:
+        after, found = step(now["carry"], item)
+        return state(after, F.concat(now["found"], found))
+
+    def add_block(now: Column, block: Column) -> Column:
+        ended = lambda inner: state(inner["carry"], F.concat(now["found"], F.array(inner["found"])))
+        return F.aggregate(block, state(now["carry"], F.array().cast(f"array<{kind}>")), add, ended)
+
+    return F.aggregate(blocks(items), state(carry, F.array().cast(f"array<array<{kind}>>")), add_block, lambda now: F.flatten(now["found"]))
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Every match with its place and the text since the match before it."""
     pieces, values = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
 
-    def add(state: Column, x: Column) -> Column:
-        begin = state["at"] + F.length(x["piece"])
+    def place(at: Column, x: Column) -> tuple[Column, Column]:
+        begin = at + F.length(x["piece"])
         end = begin + F.length(x["value"])
-        span = F.struct(begin.alias("start"), end.alias("stop"), x["value"].alias("value"), x["piece"].alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
+        return end, F.array(F.struct(begin.alias("start"), end.alias("stop"), x["value"].alias("value"), x["piece"].alias("before")))
 
     paired = F.zip_with(F.slice(pieces, F.lit(1), F.size(values)), values, lambda p, v: F.struct(p.alias("piece"), v.alias("value")))
-    return F.aggregate(paired, start, add, lambda state: state["found"])
+    return gathered(paired, F.lit(0), place, SPAN)
+
+
+def apart(tokens: Column, base: Column) -> Column:
+    """The tokens that overlap no span of ``base``; tokens do not overlap each other.
+
+    All are walked through in order of start.  A token waits until the next
+    one begins, as spans that begin within it drop it.
+    """
+
+    def event(start: Column, stop: Column, is_token: bool, value: Column | None = None, before: Column | None = None) -> Column:
+        value, before = (F.lit("") if c is None else c for c in (value, before))
+        return F.struct(start.alias("start"), F.lit(is_token).alias("token"), stop.alias("stop"), value.alias("value"), before.alias("before"))
+
+    walked = F.transform(tokens, lambda x: event(x["start"], x["stop"], True, x["value"], x["before"]))
+    walked = F.array_sort(F.concat(walked, F.transform(base, lambda x: event(x["start"], x["stop"], False))))
+    events = F.concat(walked, F.array(event(F.lit(LAST), F.lit(LAST), True)))
+    none, nothing = F.lit(None).cast(SPAN), F.array().cast(f"array<{SPAN}>")
+
+    def step(carry: Column, x: Column) -> tuple[Column, Column]:
+        waiting, reach = carry["waiting"], carry["reach"]
+        token = F.struct(x["start"].alias("start"), x["stop"].alias("stop"), x["value"].alias("value"), x["before"].alias("before"))
+        stays = F.when(x["start"] >= waiting["stop"], waiting)
+        after = F.when(x["token"], F.when(x["start"] >= reach, token)).otherwise(stays)
+        reached = F.when(x["token"], reach).otherwise(F.greatest(reach, x["stop"]))
+        return F.struct(after.alias("waiting"), reached.alias("reach")), F.when(x["token"] & waiting.isNotNull(), F.array(waiting)).otherwise(nothing)
+
+    return gathered(events, F.struct(none.alias("waiting"), F.lit(0).alias("reach")), step, SPAN)
 
 
 def digits(value: Column) -> Column:
@@ -101,7 +162,7 @@ def identifiers(documents: DataFrame, columns: list[str]) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     like = lambda v: (F.length(digits(v)) >= 4) | F.contains(v, F.lit("@"))
     possible = text.rlike(r"[0-9]") | F.contains(text, F.lit("@"))
-    tokens = F.when(possible, F.filter(matches(text, TOKEN), lambda x: like(x["value"])))
+    tokens = F.when(possible, F.filter(matches(text, TOKEN), lambda x: like(x["value"]))).otherwise(F.array().cast(f"array<{SPAN}>"))
     found = documents.select(*columns, text.alias("_whole"), F.md5(text.cast("binary")).alias("_text"), *[c.alias(f"_{k}") for k, c in fixed_forms(text).items()], tokens.alias("_tokens"))
 
     def span(kind: int | None):
@@ -112,8 +173,7 @@ def identifiers(documents: DataFrame, columns: list[str]) -> DataFrame:
     base = F.array_sort(F.concat(*[F.transform(f"_{kind}", span(i)) for i, kind in enumerate(KINDS)]))
     found = found.select(*columns, "_whole", "_text", base.alias("_base"), "_tokens")
     pairs = F.when(F.size("_base") > 0, word_pairs(F.col("_whole")))
-    apart = lambda x: ~F.exists("_base", lambda b: (b["start"] < x["stop"]) & (b["stop"] > x["start"]))
-    other = F.coalesce(F.transform(F.filter("_tokens", apart), span(None)), F.array())
+    other = F.transform(apart(F.col("_tokens"), F.col("_base")), span(None))
     return found.select(*columns, "_text", "_base", F.filter(other, lambda x: x["pattern"] != "").alias("_other"), pairs.alias("_pairs"))
 
 
@@ -206,22 +266,37 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", names[x["kind"]], x["start"], x["stop"])), ",")
 
 
-def mask_personal_data(documents: DataFrame) -> DataFrame:
-    """The documents with every span replaced by its kind in brackets, such as ``[EMAIL]``; ``n_chars`` follows."""
-    found = find_personal_data(documents, documents.columns)
+def masked(text: Column, spans: Column) -> Column:
+    """A text with every span replaced by its kind in brackets; of overlapping spans the first one's kind stands for all."""
     names = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def mask(state: Column, x: Column) -> Column:
-        fresh = x["start"] >= state["at"]
-        clear = F.substring("text", state["at"] + 1, F.greatest(x["start"] - state["at"], F.lit(0)))
-        parts = F.when(fresh, F.concat(state["parts"], F.array(clear, names[x["kind"]]))).otherwise(state["parts"])
-        return F.struct(F.greatest(state["at"], x["stop"]).alias("at"), parts.alias("parts"))
-
-    rest = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring("text", state["at"] + 1, F.length("text")))
-    text = F.when(F.size("spans") > 0, F.aggregate("spans", start, mask, rest)).otherwise(F.col("text"))
-    masked = found.withColumn("text", text).drop("base", "spans")
-    return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in documents.columns else masked
+
+    def cut(at: Column, x: Column) -> tuple[Column, Column]:
+        clear = F.struct(at.alias("start"), x["start"].alias("stop"), names[x["kind"]].alias("name"))
+        return F.greatest(at, x["stop"]), F.when(x["start"] >= at, F.array(clear)).otherwise(F.array().cast(f"array<{CUT}>"))
+
+    # Finding a place in a text takes longer the further on it is, so each block of cuts gets its own part of the text.
+    part = lambda cuts: F.substring(text, cuts[0]["start"] + 1, F.element_at(cuts, -1)["stop"] - cuts[0]["start"])
+    parts = F.transform(F.filter(blocks(gathered(spans, F.lit(0), cut, CUT)), lambda cuts: F.size(cuts) > 0), lambda cuts: F.struct(cuts.alias("cuts"), part(cuts).alias("part")))
+
+    def replaced(x: Column) -> Column:
+        first = x["cuts"][0]["start"]
+        return F.array_join(F.transform(x["cuts"], lambda c: F.concat(F.substring(x["part"], c["start"] - first + 1, c["stop"] - c["start"]), c["name"])), "")
+
+    rest = F.substring(text, F.array_max(F.transform(spans, lambda x: x["stop"])) + 1, F.length(text))
+    return F.concat(F.array_join(F.transform(parts, replaced), ""), rest)
+
+
+def mask_personal_data(documents: DataFrame) -> DataFrame:
+    """The documents with every span replaced by its kind in brackets, such as ``[EMAIL]``; ``n_chars`` follows.
+
+    Null and empty texts, repeated rows and all other columns, whatever their names, stay as they are.
+    """
+    found = find_personal_data(documents.select(F.struct(*documents.columns).alias("_row"), "text"), ["_row"])
+    text = F.when(F.size("spans") > 0, masked(F.col("_row.text"), F.col("spans"))).otherwise(F.col("_row.text"))
+    row = found.select(F.col("_row").withField("text", text).alias("_row"))
+    if "n_chars" in documents.columns:
+        row = row.select(F.col("_row").withField("n_chars", F.length("_row.text").cast("long")).alias("_row"))
+    return row.select("_row.*")
 
 
 def personal_data_table(spark: SparkSession, data_dir: str) -> DataFrame:
