@@ -1,6 +1,8 @@
 """Estimates, samples, anomalies and near duplicates against exact answers computed in DuckDB."""
 
 import math
+import shutil
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -130,3 +132,10 @@ def test_sample_decides_repeated_rows_independently(spark, tmp_path):
     kept = E.bernoulli_sample(df, 0.01, 3, identity).count()
     assert abs(kept - 200) <= 4 * math.sqrt(0.0099 * 20000) + 1
     assert E.bernoulli_sample(df, 0.01, 3, identity).count() == kept
+
+
+def test_sample_stays_when_the_tables_move(spark):
+    moved = tempfile.mkdtemp(prefix="moved-")
+    shutil.copytree(data_dir("sf0.001"), moved, dirs_exist_ok=True)
+    here, there = (sorted(map(str, E.stratified_declaration_sample(spark, d).collect())) for d in (data_dir("sf0.001"), moved))
+    assert here == there and here

@@ -96,10 +96,10 @@ def bernoulli_sample(df: DataFrame, fraction: float, seed: int, identity: list)
     """Keep every row independently with probability ``fraction``, reproducibly.
 
     A row is kept when a 64-bit hash of the seed and its ``identity``
-    columns falls below the fraction.  With the row's source file and
-    position in it among the identity columns, repeated rows are decided
+    columns falls below the fraction.  With the name of the row's file and
+    its position there among the identity columns, repeated rows are decided
     independently and the same seed over the same files keeps the same
-    rows, whatever the partitioning.  It is a filter in the scan stage: no
+    rows, wherever the files lie and however they are split into tasks.  It is a filter in the scan stage: no
     shuffle, nothing gathered.
     """
     scale = 1 << 62
@@ -114,5 +114,5 @@ def stratified_declaration_sample(spark: SparkSession, data_dir: str, seed: int
     class stratum is sampled at one percent.
     """
     df = GENERATION.read(spark, data_dir)
-    identity = [F.col(c) for c in GENERATION_COLUMNS] + [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+    identity = [F.col(c) for c in GENERATION_COLUMNS] + [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
     return bernoulli_sample(df, 0.01, seed, identity).select(*GENERATION_COLUMNS)
