@@ -37,3 +37,14 @@ def test_shares_sum_to_one(spark):
         .collect()
     )
     assert sums and all(abs(r.s - 1.0) < 1e-9 for r in sums)
+
+
+def test_word_pairs_are_counted_by_number(spark, scratch_dir):
+    texts = ["lodo óleo 12", "óleo LODO lodo", "lodo óleo areia", "areia", None]
+    rows = [(text, quantity) for text, quantity in zip(texts, ["1.5", "2", None, "4", "5"])]
+    spark.createDataFrame(rows, "detalhe string, quantidadegerada string").write.parquet(f"{scratch_dir}/pairs/waste_generation.parquet")
+    pairs = W.word_cooccurrence(spark, f"{scratch_dir}/pairs", min_records=2)
+    assert "lambda" not in pairs._jdf.queryExecution().toString()
+    assert [tuple(r) for r in pairs.collect()] == [("lodo", "óleo", 3, 3.5)]
+    every = W.word_cooccurrence(spark, f"{scratch_dir}/pairs", min_records=1)
+    assert {(r.word_a, r.word_b): r.records for r in every.collect()} == {("lodo", "óleo"): 3, ("areia", "lodo"): 1, ("areia", "óleo"): 1}

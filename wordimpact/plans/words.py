@@ -20,6 +20,7 @@ from wordimpact.operators.rank import top_k
 from wordimpact.plans import sqltext as S
 from wordimpact.plans.feeds import GENERATION, REPORTED_FEEDS, Feed
 from wordimpact.plans.reports import feed_report
+from wordimpact.sinks.zones import ensure_checkpoint_dir
 
 
 def _union(frames):
@@ -204,6 +205,7 @@ def word_cooccurrence(spark: SparkSession, data_dir: str, min_records: int = 20)
     ``min_records`` if both of its words do, so each text keeps only words
     that occur in at least ``min_records`` rows.
     """
+    ensure_checkpoint_dir(spark)
     df = GENERATION.read(spark, data_dir)
     texts = (
         df.where(F.col("detalhe").isNotNull())
@@ -216,43 +218,35 @@ def word_cooccurrence(spark: SparkSession, data_dir: str, min_records: int = 20)
             F.array_distinct(kept_tokens("detalhe")).alias("ws"),
         )
         .where(F.size("ws") >= 2)
+        .checkpoint()
     )
+    # Words get numbers, so that pairs are cheap to form, send and count.
+    # They are stored, as numbers given anew could differ.
     frequent = (
         texts.select("n", F.explode("ws").alias("word"))
         .groupBy("word")
         .agg(F.sum("n").alias("records"))
         .where(F.col("records") >= min_records)
-        .select("word")
+        .select("word", F.monotonically_increasing_id().alias("id"))
+        .checkpoint()
     )
     # Keep only frequent words in each text.  A text is identified by two
     # independent 32/64-bit hashes of its content, deterministic under task
     # retries; the row carries its count and weight, so no join back.
     kept = (
         texts.select("tid", "n", "w", F.explode("ws").alias("word"))
-        .join(frequent, "word", "left_semi")
+        .join(frequent, "word")
         .groupBy("tid")
-        .agg(F.first("n").alias("n"), F.first("w").alias("w"), F.array_sort(F.collect_list("word")).alias("ws"))
-        .where(F.size("ws") >= 2)
+        .agg(F.first("n").alias("n"), F.first("w").alias("w"), F.sort_array(F.collect_list("id")).alias("ids"))
+        .where(F.size("ids") >= 2)
     )
-    pairs = kept.select(
-        "n",
-        "w",
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "ws",
-                    lambda a, i: F.transform(
-                        F.slice("ws", i + 2, F.size("ws")), lambda b: F.struct(a.alias("a"), b.alias("b"))
-                    ),
-                )
-            )
-        ).alias("p"),
-    )
-    return (
-        pairs.groupBy(F.col("p.a").alias("word_a"), F.col("p.b").alias("word_b"))
-        .agg(F.sum("n").alias("records"), F.sum("w").alias("weight"))
-        .where(F.col("records") >= min_records)
+    firsts = kept.select("n", "w", "ids", F.posexplode("ids").alias("i", "a"))
+    pairs = firsts.select("n", "w", "a", F.explode(F.slice("ids", F.col("i") + 2, F.size("ids"))).alias("b"))
+    counted = pairs.groupBy("a", "b").agg(F.sum("n").alias("records"), F.sum("w").alias("weight")).where(F.col("records") >= min_records)
+    named = counted.join(frequent.select(F.col("id").alias("a"), F.col("word").alias("_a")), "a").join(
+        frequent.select(F.col("id").alias("b"), F.col("word").alias("_b")), "b"
     )
+    return named.select(F.least("_a", "_b").alias("word_a"), F.greatest("_a", "_b").alias("word_b"), "records", "weight")
 
 
 WORD_COOCCURRENCE_SQL = (
