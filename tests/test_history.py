@@ -36,3 +36,9 @@ def test_search_ranks_rare_words_in_short_texts_first(spark, scratch_dir):
     search.write_index(spark.createDataFrame(texts, "iddeclaracao long, text string"), f"{scratch_dir}/index")
     got = search.search(spark, f"{scratch_dir}/index", ["óleo USADO usado", "nada", "lampada"], k=3).orderBy("query", "position").collect()
     assert [(r.query, r.position, r.iddeclaracao) for r in got] == [("lampada", 1, 3), ("óleo USADO usado", 1, 1), ("óleo USADO usado", 2, 2), ("óleo USADO usado", 3, 4)]
+
+
+def test_words_are_counted_inside_their_text(spark):
+    texts = spark.createDataFrame([(["a", "b", "b", "c", "c", "c"],), (["a"],), ([],), (None,)], "words array<string>")
+    got = [r.uses and [tuple(u) for u in r.uses] for r in texts.select(search.word_uses(texts.words).alias("uses")).collect()]
+    assert got == [[("a", 1), ("b", 2), ("c", 3)], [("a", 1)], None, None]

@@ -36,15 +36,27 @@ def folder(word: str) -> Column:
     return F.pmod(F.crc32(word), F.lit(FOLDERS)).cast("int")
 
 
+def word_uses(words: Column) -> Column:
+    """Each different word of a sorted array with how often it stands there: ``word, uses``."""
+    places = F.when(F.size(words) > 0, F.sequence(F.lit(0), F.size(words) - 1))
+    starts = F.filter(places, lambda i: (i == 0) | (F.get(words, i) != F.get(words, i - 1)))
+    ends = F.concat(F.slice(starts, F.lit(2), F.size(starts)), F.array(F.size(words)))
+    return F.zip_with(starts, ends, lambda i, end: F.struct(F.get(words, i).alias("word"), (end - i).alias("uses")))
+
+
 def write_index(texts: DataFrame, path: str) -> None:
-    """Index ``iddeclaracao, text`` below ``path``; one row per id is expected."""
-    words = texts.select("iddeclaracao", search_words("text").alias("words")).select("iddeclaracao", F.size("words").alias("length"), F.explode("words").alias("word"))
-    uses = words.groupBy("word", "iddeclaracao").agg(F.count("*").alias("uses"), F.first("length").alias("length"))
+    """Index ``iddeclaracao, text`` below ``path``; one row per id is expected.
+
+    A text's words are counted where it is read, and only sent once, to their
+    folder.  ``first`` marks one word of each declaration.
+    """
+    words = texts.select("iddeclaracao", F.sort_array(search_words("text")).alias("words"))
+    uses = words.select("iddeclaracao", F.size("words").alias("length"), F.posexplode(word_uses(F.col("words"))).alias("at", "x"))
+    uses = uses.select("x.word", "iddeclaracao", F.col("x.uses").cast("long").alias("uses"), "length", (F.col("at") == 0).alias("first"))
     uses = uses.withColumn("folder", folder("word")).repartition("folder", F.pmod("iddeclaracao", F.lit(16))).sortWithinPartitions("folder", "word")
     write_parquet(uses, f"{path}/words", partition_by=["folder"])
-    # Every declaration's length is found once, at its first word.
-    lengths = texts.sparkSession.read.parquet(f"{path}/words").groupBy("iddeclaracao").agg(F.first("length").alias("length"))
-    write_parquet(lengths.agg(F.count("*").alias("declarations"), F.avg("length").alias("mean_length")), f"{path}/totals")
+    declarations = texts.sparkSession.read.parquet(f"{path}/words").where("first")
+    write_parquet(declarations.agg(F.count("*").alias("declarations"), F.avg("length").alias("mean_length")), f"{path}/totals")
 
 
 def search(spark: SparkSession, path: str, queries: Sequence[str], k: int = 20) -> DataFrame:
