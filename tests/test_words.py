@@ -26,6 +26,13 @@ def test_top_words_plans_partial_group_limit(spark):
     assert "WindowGroupLimit" in plan
 
 
+def test_company_words_take_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(W, "ROWS_OF_A_TASK", 10)
+    rows = spark.read.parquet(data_dir("sf0.001") + "/waste_generation.parquet").count()
+    plan = W.company_word_profile(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert f"ASC NULLS FIRST, {-(-rows // 10)})" in plan
+
+
 def test_shares_sum_to_one(spark):
     from pyspark.sql import functions as F
 

@@ -9,6 +9,7 @@ back from a tiny aggregate rather than computed with an unbounded window.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -259,15 +260,23 @@ WORD_COOCCURRENCE_SQL = (
 )
 
 
+#: Declarations whose words one task counts.
+ROWS_OF_A_TASK = 100_000
+
+
 def company_word_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per company and class, the words of its detail texts ranked by the quantity behind them.
 
-    The rank window is partitioned by company and class, so one task holds
-    one company's vocabulary (bounded by the language), never its rows.
+    Texts are counted in tasks of ``ROWS_OF_A_TASK`` rows that lie together
+    by company, so a task holds few words however many rows there are.  The
+    rank window is partitioned by company and class, so one task holds one
+    company's vocabulary (bounded by the language), never its rows.
     """
     df = GENERATION.read(spark, data_dir)
-    prepared = df.select("cnpjgerador", GENERATION.tipo().alias("tipo"), GENERATION.weight().alias("_weight"), "detalhe")
-    freq = impact.word_frequency(prepared, ["detalhe"], ["cnpjgerador", "tipo"], "_weight")
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(df.count() / ROWS_OF_A_TASK))
+    prepared = df.select("cnpjgerador", "iddeclaracao", GENERATION.tipo().alias("tipo"), GENERATION.weight().alias("_weight"), "detalhe")
+    prepared = prepared.where(F.col("detalhe").isNotNull()).repartitionByRange(tasks, "cnpjgerador", "iddeclaracao")
+    freq = impact.word_frequency(prepared, ["detalhe"], ["cnpjgerador", "tipo"], "_weight", dedupe_texts=False)
     order = Window.partitionBy("cnpjgerador", "tipo").orderBy(
         F.isnan("weight").asc(), F.desc("weight"), F.asc("word")
     )
