@@ -59,3 +59,22 @@ def test_repeated_rows_stay_once(spark):
     assert stay.columns == named.columns and {r._KEY for r in stay.collect()} == {7}
     stay = stay.drop("_KEY").collect()
     assert sorted(map(str, map(tuple, stay))) == sorted(map(str, set(rows) - {(2, "a b c")}))
+
+
+def test_group_of_near_copies_is_not_compared_in_pairs(spark, monkeypatch):
+    random.seed(3)
+    base = [f"w{i}" for i in range(200)]
+    texts = [" ".join(base)]
+    for i in range(150):  # each links with the first text, few with each other
+        words = list(base)
+        for at in random.sample(range(0, 200, 12), 4):
+            words[at] = f"own{i}x{at}"
+        texts.append(" ".join(words))
+    compared = []
+    verified = similarity.verified
+    monkeypatch.setattr(similarity, "verified", lambda pairs, documents: compared.append(pairs.count()) or verified(pairs, documents))
+    rows = list(enumerate(texts))
+    got = similarity.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in got} == direct(rows)
+    assert {r.component_id for r in got} == {0}
+    assert sum(compared) <= 2 * len(texts)

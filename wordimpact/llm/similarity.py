@@ -5,15 +5,17 @@ Two documents link when their sets of n-grams are at least 80 % alike.
 1. Each text becomes a set of 64-bit n-gram hashes in one global order, the
    rarest n-grams first.  Rarity comes from a table of counts of fixed size,
    in which n-grams share places.  Equal sets are joined to one.
-2. Near copies mostly share one of their very first n-grams.  There, each
-   document is compared with one neighbour a turn, and what has linked goes
-   on as one component, so copies join without yielding all their pairs.
-3. Two sets that link share one of the first fifth of their n-grams.  Last,
-   all pairs that do so and are still apart are compared, so no link is lost.
-   Frequent passages stand at the end of the order and hardly ever count.
-4. A short sketch of each set rules out most pairs; it never rules out a
-   link.  Only the other pairs have their sets read.
-5. Pairs are compared on a prefix tree: the candidates of a document are
+2. Two sets that link share several of the first quarter of their n-grams.
+   Documents that share fewer with all others are left out from here on.
+3. Near copies mostly differ from one text in a few words each.  So every
+   document is compared with the one around it that has the fewest n-grams of
+   its own, and a group of copies joins without yielding all its pairs.
+4. What is still apart is narrowed down by whole sets: a document stays only
+   while enough of its n-grams are found in other components.  This is
+   repeated, as each one left out may take others with it.
+5. Of the few that stay, all pairs that share one of their rarest common
+   n-grams are compared, so no link is lost.
+6. Pairs are compared on a prefix tree: the candidates of a document are
    sorted, what two neighbours have in common is counted once, and a branch
    ends where too few n-grams remain for a link.
 """
@@ -36,11 +38,8 @@ PLACES = 1 << 20
 #: N-grams counted together.
 COUNTED_TOGETHER = 2_000_000
 
-#: First n-grams of a document by which it meets its near copies.
-EARLY = 4
-
-#: Turns in which near copies join by those; what is still apart then is compared in full.
-TURNS = 3
+#: Times that documents without enough n-grams in other components are left out; more only save comparisons.
+ROUNDS = 3
 
 #: Words whose hashes a task remembers at a time.
 WORDS_REMEMBERED = 500_000
@@ -135,29 +134,8 @@ def ngram_counts(documents: DataFrame):
     return counts.ravel()
 
 
-def sketch(grams) -> bytes:
-    """One bit for each slot that an odd number of hashes falls into; there are at least as many slots as hashes.
-
-    Sets that differ in d hashes have sketches that differ in at most d bits.
-    """
-    import numpy as np
-
-    slots = max(64, 1 << len(grams).bit_length())
-    return np.packbits(np.bincount((grams & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1).tobytes()
-
-
-def sketches_apart(a: bytes, b: bytes) -> int:
-    """In how many bits two sketches differ, the longer one folded to the length of the other."""
-    import numpy as np
-
-    a, b = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
-    while len(b) > len(a):
-        b = b[: len(b) // 2] ^ b[len(b) // 2 :]
-    return int(np.bitwise_count(a ^ b).sum())
-
-
 def prefixes(documents: DataFrame, counts) -> DataFrame:
-    """``doc_id, n, digest, sketch, first``: facts of each set, and the n-grams that a linked set must share one of."""
+    """``doc_id, n, digest, first``: facts of each set, and its first n-grams, of which a linked set shares more than ``n / 25``."""
 
     shared = documents.sparkSession.sparkContext.broadcast(counts)
 
@@ -166,19 +144,18 @@ def prefixes(documents: DataFrame, counts) -> DataFrame:
         import pyarrow as pa
 
         for batch in batches:
-            sizes, digests, sketches, firsts = [], [], [], []
+            sizes, digests, firsts = [], [], []
             for text in batch["text"]:
                 grams = ngram_set(text.as_py())
                 rarest = np.argsort(shared.value[places_of(grams)], kind="stable")
-                first = grams[rarest[: len(grams) - -(-4 * len(grams) // 5) + 1]]
+                first = grams[rarest[: len(grams) - -(-4 * len(grams) // 5) + 1 + len(grams) // 20]]
                 sizes.append(len(grams))
                 digests.append(hashlib.md5(grams.tobytes()).digest())
-                sketches.append(sketch(grams))
                 firsts.append(first.view(np.int64))
-            columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(sketches, pa.binary()), pa.array(firsts, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names=["doc_id", "n", "digest", "sketch", "first"])
+            columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(firsts, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names=["doc_id", "n", "digest", "first"])
 
-    schema = "doc_id long, n long, digest binary, sketch binary, first array<long>"
+    schema = "doc_id long, n long, digest binary, first array<long>"
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
 
 
@@ -214,33 +191,49 @@ def linked_sets(probe, sets: list) -> list[int]:
     return found
 
 
-def plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """``a, b, apart``: the pairs that can link by their sizes and sketches."""
+def whole_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``wanted`` with ``grams``, the n-grams of the text of their ``doc_id``."""
 
-    def judge(batches) -> Iterator:
+    columns = wanted.columns
+
+    def hashed(batches) -> Iterator:
         import pyarrow as pa
-        import pyarrow.compute as pc
 
         for batch in batches:
-            apart = pa.array([sketches_apart(a.as_py(), b.as_py()) for a, b in zip(batch["a_sketch"], batch["b_sketch"])], pa.int64())
-            near = pc.less_equal(pc.multiply(apart, 9), batch["both"])  # linked sets differ in a ninth of both sizes at most
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], apart], names=["a", "b", "apart"]).filter(near)
+            grams = pa.array([ngram_set(t.as_py()).view("int64") for t in batch["text"]], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), grams], names=[*columns, "grams"])
 
-    for side in "ab":
-        pairs = pairs.join(sketches.select(F.col("doc_id").alias(side), F.col("n").alias(f"{side}_n"), F.col("sketch").alias(f"{side}_sketch")), side)
-    pairs = pairs.where("least(a_n, b_n) * 5 >= greatest(a_n, b_n) * 4")
-    return pairs.selectExpr("a", "b", "a_n + b_n as both", "a_sketch", "b_sketch").mapInArrow(judge, "a long, b long, apart long")
+    texts = documents.select(F.col("doc_id").cast("long"), "text").where("text is not null").join(wanted, "doc_id")
+    schema = ", ".join(f"{name} {kind}" for name, kind in wanted.dtypes)
+    return texts.select(*columns, "text").mapInArrow(hashed, f"{schema}, grams array<bigint>").where("size(grams) > 0")
 
 
-def verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """Those of the stored pairs ``a, b`` whose sets link."""
+def in_other_components(grams: DataFrame) -> DataFrame:
+    """Those rows ``h, doc_id, n, part`` whose n-gram a document of another ``part`` and similar size may hold.
 
-    def hashed(batches) -> Iterator:
-        import pyarrow as pa
+    Adds ``holders``, the rows with that n-gram, and ``low``, a lower bound
+    for the size of a linked set with it.
+    """
+    same, beside = Window.partitionBy("h"), Window.partitionBy("h").orderBy("n", "doc_id")
+    near = (F.lag("n").over(beside) * 5 >= F.col("n") * 4) | (F.col("n") * 5 >= F.lead("n").over(beside) * 4)
+    found = grams.withColumn("near", near).withColumn("apart", F.min("part").over(same) < F.max("part").over(same))
+    found = found.withColumn("holders", F.count("*").over(same)).withColumn("low", F.greatest(F.min("n").over(same), F.expr("(n * 4 + 4) div 5")))
+    return found.where("near and apart").drop("near", "apart")
+
+
+def still_possible(grams: DataFrame) -> DataFrame:
+    """Rows of documents with enough n-grams in other components for a link.
+
+    Sets of sizes ``n`` and ``m`` link when they share 4/9 of ``n + m``.
+    ``least`` is the smallest ``m`` for which enough n-grams are there.
+    """
+    own = Window.partitionBy("doc_id", "n")
+    found = in_other_components(grams).withColumn("at", F.row_number().over(own.orderBy("low")))
+    return found.withColumn("least", F.min(F.expr("if(at * 9 >= (n + low) * 4, low, null)")).over(own)).where("least is not null").drop("at", "low")
 
-        for batch in batches:
-            grams = pa.array([ngram_set(t.as_py()).tobytes() for t in batch["text"]], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], grams], names=["doc_id", "grams"])
+
+def verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """Those of the stored pairs ``a, b`` whose sets link."""
 
     def compare(batches) -> Iterator:
         from itertools import groupby
@@ -252,7 +245,7 @@ def verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
         for (a, _), group in groupby(rows, key=lambda row: (row[0].as_py(), row[1].as_py())):
             probes, ids, sets = [], [], []
             for _, _, doc_id, grams in group:
-                grams = np.frombuffer(grams.as_py(), np.uint64)
+                grams = grams.values.to_numpy().view(np.uint64)
                 if doc_id.as_py() == a:
                     probes.append(grams)
                 else:
@@ -264,10 +257,7 @@ def verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
 
     part = F.floor(F.row_number().over(Window.partitionBy("a").orderBy("b")) / SETS_TOGETHER)
     members = pairs.select("a", part.alias("part"), "b").select("a", "part", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = documents.select(F.col("doc_id").cast("long"), "text").where("text is not null").join(ids, "doc_id", "left_semi")
-    sets = texts.mapInArrow(hashed, "doc_id long, grams binary").where("length(grams) > 0").join(members, "doc_id")
-    sets = sets.select("a", "part", "doc_id", "grams").repartition("a", "part").sortWithinPartitions("a", "part")
+    sets = whole_sets(documents, members).repartition("a", "part").sortWithinPartitions("a", "part")
     return sets.mapInArrow(compare, "a long, b long")
 
 
@@ -289,33 +279,29 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     links = kept(copies.join(several, "doc_id", "left_semi").select(F.col("doc_id").alias("a"), F.col("rep").alias("b")), "links")
     parts = kept(components(ids, links), "components")
 
-    early = kept(singles.select("doc_id", "n", F.explode(F.slice("first", 1, EARLY)).alias("h")), "early-ngrams")
-    for turn in range(TURNS):
-        # Another member stands for each component every turn, so a document meets different neighbours.
-        one = F.struct(F.xxhash64("h", "doc_id", F.lit(turn)).alias("any"), "n", "doc_id")
-        here = early.join(parts, "doc_id").groupBy("h", "part").agg(F.min(one).alias("one"))
-        beside = Window.partitionBy("h").orderBy(F.floor(F.log("one.n") * 10), "one.any")
-        pairs = here.select(F.lag("one.doc_id").over(beside).alias("a"), F.col("one.doc_id").alias("b")).where("a is not null")
-        pairs = plausible(pairs.distinct(), singles).groupBy("b").agg(F.min_by("a", "apart").alias("a"))
-        new = kept(verified(kept(pairs, "near-pairs"), documents), "links")
-        if new.isEmpty():
-            break
-        links = links.unionByName(new)
-        parts = kept(components(ids, links), "components")
-
-    # Size and position travel as one number to keep the largest shuffle small.
-    place = F.shiftleft("n", 32).bitwiseOR(F.col("at").cast("long"))
-    grams = singles.select("doc_id", "n", F.posexplode("first").alias("at", "h")).select("h", "doc_id", place.alias("place")).join(parts, "doc_id")
-    same, beside = Window.partitionBy("h"), Window.partitionBy("h").orderBy("place", "doc_id")
-    size = lambda place: F.shiftright(place, 32)
-    n, smaller, larger = size(F.col("place")), size(F.lag("place").over(beside)), size(F.lead("place").over(beside))
-    grams = grams.withColumn("near", (smaller * 5 >= n * 4) | (n * 5 >= larger * 4)).withColumn("apart", F.min("part").over(same) < F.max("part").over(same))
-    grams = kept(grams.where("near and apart").select("h", "doc_id", "part", n.alias("n"), F.col("place").bitwiseAND(0xFFFFFFFF).alias("at")), "shared-ngrams")
-    left, right = (grams.select("h", *[F.col(c).alias(f"{side}_{c}") for c in ("doc_id", "n", "at", "part")]) for side in "ab")
-    # The first n-gram that two linked sets share has all the others behind it.
-    near = (F.col("a_part") < F.col("b_part")) & (F.least(F.expr("a_n - a_at"), F.expr("b_n - b_at")) * 9 >= F.expr("a_n + b_n") * 4)
+    grams = singles.select(F.explode("first").alias("h"), "doc_id", "n", F.col("doc_id").alias("part"))
+    shared = in_other_components(grams).select("h", "doc_id", "n", F.count("*").over(Window.partitionBy("doc_id", "n")).alias("held"))
+    shared = kept(shared.where("held > n div 25"), "shared-ngrams")
+    around = Window.partitionBy("h", F.floor(F.log("n") * 5))
+    centre = F.max(F.struct(F.col("held") / F.col("n"), "doc_id")).over(around)["doc_id"]
+    pairs = shared.select(centre.alias("a"), F.col("doc_id").alias("b")).where("a != b").groupBy("a", "b").count()
+    pairs = pairs.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a"))
+    links = links.unionByName(kept(verified(kept(pairs, "near-pairs"), documents), "links"))
+    parts = kept(components(ids, links), "components")
+
+    apart = in_other_components(shared.select("h", "doc_id", "n").join(parts, "doc_id")).groupBy("doc_id", "n", "part").count()
+    wanted = kept(apart.where("count > n div 25").select("doc_id", "part").distinct(), "documents-apart")
+    grams = whole_sets(documents, wanted).select(F.explode("grams").alias("h"), "doc_id", F.size("grams").cast("long").alias("n"), "part")
+    for _ in range(ROUNDS):
+        grams = kept(still_possible(grams).select("h", "doc_id", "n", "part", "holders", "least"), "common-ngrams")
+    # Two linked sets share so many n-grams that one of them is among the rarest of both.
+    own = Window.partitionBy("doc_id", "n")
+    grams = grams.withColumn("at", F.row_number().over(own.orderBy("holders", "h"))).withColumn("held", F.count("*").over(own))
+    grams = grams.where("(held - at + 1) * 9 >= (n + least) * 4")
+    left, right = (grams.select("h", *[F.col(c).alias(f"{side}_{c}") for c in ("doc_id", "n", "part")]) for side in "ab")
+    near = (F.col("a_part") < F.col("b_part")) & F.expr("least(a_n, b_n) * 5 >= greatest(a_n, b_n) * 4")
     pairs = left.join(right, "h").where(near).select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b")).distinct()
-    last = kept(verified(kept(plausible(pairs, singles), "near-pairs"), documents), "links")
+    last = kept(verified(kept(pairs, "near-pairs"), documents), "links")
     if not last.isEmpty():
         parts = kept(components(ids, links.unionByName(last)), "components")
 
