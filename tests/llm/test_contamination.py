@@ -1,5 +1,9 @@
 """Copied benchmark items are found, with new numbers and names too; other texts are left alone."""
 
+import time
+
+from pyspark.sql import functions as F
+
 from wordimpact.llm import contamination
 
 ITEM = "A train leaves with Maria at 40 km per hour and returns at 40 km after 3 hours, how far did she go?"
@@ -60,3 +64,12 @@ def test_names_at_the_start_of_sentences(spark):
     benchmark = spark.createDataFrame([(1, item), (2, "Explain how plants grow.")], "item_id long, text string")
     got = sorted((r.doc_id, r.item_id) for r in contamination.contaminated(docs, benchmark).collect())
     assert got == [(1, 1), (3, 1)]
+
+
+def test_windows_are_hashed_in_time_that_grows_with_the_text(spark):
+    words = [f"w{i % 50_000}" for i in range(100_000)]
+    texts = spark.createDataFrame([(1, words), (2, words[:8]), (3, words[:7]), (4, [])], "doc_id long, words array<string>")
+    start = time.monotonic()
+    rows = contamination.windows(texts, ["doc_id"], [8], {"words": []}).groupBy("doc_id").agg(F.count("*"), F.count_distinct("h")).collect()
+    assert sorted(map(tuple, rows)) == [(1, 99_993, 50_000), (2, 1, 1)]
+    assert time.monotonic() - start < 30

@@ -73,6 +73,22 @@ def both_templates(texts: DataFrame) -> DataFrame:
     return texts.withColumn("words", words).withColumn("named", named).drop("_marked")
 
 
+def with_window_hashes(texts: DataFrame, name: str, size: int) -> DataFrame:
+    """A column ``name_hashes``: a hash of every window of ``size`` words of the array ``name``.
+
+    Two overlapping windows together make a longer one, so the work grows
+    with the text and hardly with the window.
+    """
+    out, covered = f"{name}_hashes", 1
+    texts = texts.withColumn(out, F.transform(name, lambda x: F.xxhash64(x)))
+    while covered < size:
+        step = min(covered, size - covered)
+        left = F.greatest(F.size(out) - step, F.lit(0))
+        texts = texts.withColumn(out, F.zip_with(F.slice(out, 1, left), F.slice(out, step + 1, left), lambda x, y: F.xxhash64(x, y)))
+        covered += step
+    return texts
+
+
 def windows(texts: DataFrame, keys: list[str], sizes: list[int], templates: dict[str, list[str]]) -> DataFrame:
     """``keys, size, at, h``: every window of the templates, as a hash.
 
@@ -80,14 +96,21 @@ def windows(texts: DataFrame, keys: list[str], sizes: list[int], templates: dict
     windows that differ from those of ``words`` are given.
     """
 
-    def cut(size: int, name: str) -> Column:
-        starts = F.when(F.size(name) >= size, F.sequence(F.lit(1), F.size(name) - size + 1))
+    def cut(name: str) -> Column:
+        hashes = F.transform(f"{name}_hashes", lambda h, i: F.struct((i + 1).alias("at"), h.alias("h")))
         if name == "named":
-            starts = F.filter(starts, lambda i: F.array_contains(F.slice("starts", i, size), True))
-        part = lambda i: [F.slice(x, i, size).alias(f"part{k}") for k, x in enumerate(templates[name])]
-        return F.coalesce(F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(name, i, size)).alias("h"), *part(i))), F.array())
-
-    parts = [texts.select(*keys, F.lit(n).alias("size"), F.explode(F.concat(*[cut(n, name) for name in templates])).alias("x")).select(*keys, "size", "x.*") for n in sizes]
+            hashes = F.filter(hashes, lambda x: x["h"] != F.get("words_hashes", x["at"] - 1))
+        if not templates[name]:
+            return hashes
+        part = lambda x: [F.slice(column, x["at"], size).alias(f"part{k}") for k, column in enumerate(templates[name])]
+        return F.transform(hashes, lambda x: F.struct(x["at"], x["h"], *part(x)))
+
+    parts = []
+    for size in sizes:
+        hashed = texts
+        for name in templates:
+            hashed = with_window_hashes(hashed, name, size)
+        parts.append(hashed.select(*keys, F.lit(size).alias("size"), F.explode(F.concat(*map(cut, templates))).alias("x")).select(*keys, "size", "x.*"))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -149,12 +172,15 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         found = hits.groupBy("doc_id", *item).agg(F.count_distinct("h").alias("found")).join(totals, item)
         return found.withColumn("share", F.col("found") / F.col("total")).where(F.col("share") >= LEAST_SHARE).select("doc_id", *item, "share")
 
-    texts = both_templates(documents.where("doc_id is not null").select("doc_id", marked_words(F.col("text")).alias("raw")))
+    def marked(texts: DataFrame) -> DataFrame:
+        return both_templates(texts.select("doc_id", marked_words(F.col("text")).alias("raw")))
+
+    texts = marked(documents.where("doc_id is not null"))
     shared = kept(shares(windows(texts, ["doc_id"], sizes, {"words": [], "named": []}).join(searched, ["size", "h"])), "shared-items")
 
     filled = items.where(F.exists("values", lambda x: x.isNotNull())).select(*item).distinct()
     judged = shared.join(filled, item, "left_semi").select("doc_id", *item)
-    there = texts.join(judged.select("doc_id").distinct(), "doc_id", "left_semi")
+    there = marked(documents.join(judged.select("doc_id").distinct(), "doc_id", "left_semi"))  # only these are cut into words again
     there = there.withColumn("inside", slot_values(F.col("raw"), F.col("words"))).withColumn("all", slot_values(F.col("raw"), F.col("named")))
     given = windows(there, ["doc_id"], sizes, {"words": ["inside"], "named": ["all"]}).withColumnRenamed("part0", "given")
     agreed = shares(agreeing(given.join(cut, ["size", "h"]).join(judged, ["doc_id", *item], "left_semi")))
